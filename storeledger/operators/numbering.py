@@ -126,3 +126,43 @@ def number_sales(df: DataFrame, order_columns: Sequence[str], name: str) -> Data
     expanded = explode_copies(grouped, "__copies", "__copy", order_columns).drop("__copies")
     order = [F.col(c).asc_nulls_first() for c in order_columns] + [F.col("__copy").asc()]
     return number_rows(expanded, order, name).drop("__copy")
+
+
+def running_sum(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over all rows up to and including this one in ``order``.
+
+    ``order`` must be a total order. The rows are range-partitioned and
+    checkpointed as in :func:`number_rows`; each partition's running sum starts
+    from the total of the partitions before it. NULL values add nothing; the
+    running sum is NULL only while every value so far is NULL.
+    """
+    checkpoint_dir(df.sparkSession)
+    tagged = (
+        df.orderBy(*order)
+        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(_POS, F.monotonically_increasing_id())
+    )
+    fixed = tagged.checkpoint(eager=True)
+    totals = fixed.groupBy(_PART).agg(F.sum(value).alias("__rs_total"))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per sort partition: bounded by the partition count.
+    offsets = totals.select(_PART, F.sum("__rs_total").over(before).alias("__rs_offset"))
+    within = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = fixed.withColumn("__rs_local", F.sum(value).over(within))
+    joined = local.join(F.broadcast(offsets), _PART)
+    running = F.when(
+        F.col("__rs_local").isNull() & F.col("__rs_offset").isNull(), F.lit(None)
+    ).otherwise(F.coalesce(F.col("__rs_offset"), F.lit(0)) + F.coalesce(F.col("__rs_local"), F.lit(0)))
+    return joined.withColumn(name, running).drop(_PART, _POS, "__rs_local", "__rs_offset")
+
+
+def competition_rank(df: DataFrame, order: Sequence[Column], values: Sequence[str], name: str) -> DataFrame:
+    """Add a global rank where tied rows share the lowest rank (1, 1, 3, ...).
+
+    The rank of a value is one plus the number of rows ordered strictly before
+    it: a running sum of counts over distinct values, joined back null-safely.
+    """
+    counted = df.groupBy(*values).agg(F.count(F.lit(1)).alias("__cr_rows"))
+    summed = running_sum(counted, order, "__cr_rows", "__cr_through")
+    ranks = summed.select(*values, (F.col("__cr_through") - F.col("__cr_rows") + 1).cast("bigint").alias(name))
+    return _null_safe_join(df, ranks, values, name)
