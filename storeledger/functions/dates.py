@@ -28,8 +28,8 @@ def weekday_number(date: Column) -> Column:
 
 def parse_date_text(text: Column) -> Column:
     """Date from text written ``yyyy-mm-dd`` or ``M/d/yyyy``; anything else, or an impossible day, is NULL."""
-    iso = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
-    us = F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(text, F.lit("M/d/yyyy")))
+    iso = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    us = F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(text, "M/d/yyyy"))
     return F.coalesce(iso, us)
 
 
