@@ -189,3 +189,36 @@ RATING_SALES_CORRELATION_SQL = (
     f"WITH {STAR_CTES}, {_PRODUCT_QUALITY_BODY} "
     "SELECT CASE WHEN sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) END AS rating_sales_correlation FROM moments"
 )
+
+# Rows of each of the six reports.
+REPORT_TABLE_COUNTS_SQL = f"""WITH {STAR_CTES}
+SELECT 'report_product_sales' AS table_name, CAST(COUNT(DISTINCT product_key) AS BIGINT) AS row_count FROM fact
+UNION ALL SELECT 'report_customer_sales', CAST(COUNT(DISTINCT customer_key) AS BIGINT) FROM fact
+UNION ALL SELECT 'report_time_sales', CAST(COUNT(DISTINCT date_key // 100) AS BIGINT) FROM fact
+UNION ALL SELECT 'report_store_sales', CAST(COUNT(DISTINCT store_key) AS BIGINT) FROM fact
+UNION ALL SELECT 'report_supplier_sales', CAST(COUNT(DISTINCT supplier_key) AS BIGINT) FROM fact
+UNION ALL SELECT 'report_product_quality', CAST(COUNT(DISTINCT product_key) AS BIGINT) FROM fact"""
+
+# Monthly revenue, units and orders of dated sales (the streaming totals' final state).
+MONTHLY_TOTALS_SQL = (
+    f"WITH {STAR_CTES}, {_TIME_SALES_BODY} "
+    "SELECT year, month, total_revenue, total_quantity_sold, orders_count FROM time_sales"
+)
+
+# Published tables by namespace after the star and report builds.
+TABLE_CATALOG_SQL = (
+    "SELECT * FROM (VALUES "
+    + ", ".join(
+        f"('star', '{t}')"
+        for t in ("dim_customers", "dim_sellers", "dim_products", "dim_stores", "dim_suppliers", "dim_dates", "fact_sales")
+    )
+    + ", "
+    + ", ".join(
+        f"('reports', '{t}')"
+        for t in (
+            "report_product_sales", "report_customer_sales", "report_time_sales",
+            "report_store_sales", "report_supplier_sales", "report_product_quality",
+        )
+    )
+    + ") AS t(namespace, table_name)"
+)

@@ -105,3 +105,17 @@ CLEAN_SALES_WIDE_SQL = _cleaned_select()
 STAR_CTES = ", ".join(
     [KEYED_SALES_CTES, FACT_CTE, DIM_CUSTOMERS_CTE, DIM_SELLERS_CTE, DIM_PRODUCTS_CTE, DIM_STORES_CTE, DIM_SUPPLIERS_CTE]
 )
+
+# Rows of each of the seven star tables.
+STAR_TABLE_COUNTS_SQL = (
+    f"WITH {KEYED_SALES_CTES} "
+    + " UNION ALL ".join(
+        f"SELECT 'dim_{e.name}s' AS table_name, CAST(COUNT(DISTINCT {e.key}) AS BIGINT) AS row_count FROM keyed"
+        for e in ENTITIES
+    )
+    + " UNION ALL SELECT 'dim_dates', CAST(COUNT(DISTINCT sale_date) AS BIGINT) FROM keyed"
+    + " UNION ALL SELECT 'fact_sales', CAST(COUNT(*) AS BIGINT) FROM keyed"
+)
+
+# The wide table as landed, every row once per occurrence.
+SALES_WIDE_ROWS_SQL = "SELECT * FROM sales_wide"
