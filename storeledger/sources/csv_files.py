@@ -22,8 +22,9 @@ from storeledger.schemas import WIDE_COLUMNS, WIDE_NAMES
 
 # A record: quoted stretches (which may hold line breaks) or other characters, up to a line end.
 RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)*+)(?:\r?\n|$)'
-# A field: a quoted value or an unquoted run without commas, after the record start or a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# A field: a comma, then a quoted value or an unquoted run without commas. Records are
+# matched with one comma put in front, so every match is non-empty and none is skipped.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 INTEGER_TEXT = r"^-?[0-9]+$"
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 BYTE_ORDER_MARK = "\ufeff"
@@ -91,7 +92,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     Fields are decoded once into an array; each column then types one
     element, which keeps the generated code of the projection small.
     """
-    raw = F.regexp_extract_all(F.col("record"), F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(FIELD_PATTERN), 1)
     fields = records.select(
         "source_path",
         "arrived_at",
