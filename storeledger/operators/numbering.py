@@ -20,6 +20,15 @@ from storeledger.session import checkpoint_dir
 _PART = "__nr_part"
 _POS = "__nr_pos"
 
+# Inputs with at most this many rows are numbered by one window in one task;
+# the count that proves the bound reads data that is already materialised.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def is_small(df: DataFrame, limit: int = SINGLE_TASK_ROWS) -> bool:
+    """Whether ``df`` has at most ``limit`` rows (counts at most limit + 1 of them)."""
+    return df.limit(limit + 1).count() <= limit
+
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name`` = 1..n following ``order``.
@@ -50,6 +59,34 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     ).drop(_PART, _POS, "__nr_first", "__nr_offset")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a per-entity table feeds several ranks: it is computed once,
+    and a lost executor re-reads the checkpoint instead of recomputing it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def rank_table(df: DataFrame, order: Sequence[Column], values: Sequence[str], name: str) -> DataFrame:
+    """Distinct ``values`` of ``df`` with their dense rank in ``order``.
+
+    Few distinct values are ranked by one window; many by :func:`number_rows`.
+    """
+    distinct_values = df.select(*values).distinct()
+    if is_small(distinct_values):
+        return distinct_values.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    return number_rows(distinct_values, order, name)
+
+
+def attach_ranks(df: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str], str]]) -> DataFrame:
+    """Join several rank tables (table, values, name) to ``df`` null-safely."""
+    for ranks, values, name in tables:
+        df = _null_safe_join(df, ranks, values, name)
+    return df
+
+
 def _null_safe_join(df: DataFrame, ranks: DataFrame, values: Sequence[str], name: str) -> DataFrame:
     renamed = ranks.select(*[F.col(v).alias(f"__rk_{v}") for v in values], F.col(name))
     cond = [df[v].eqNullSafe(renamed[f"__rk_{v}"]) for v in values]
@@ -63,9 +100,7 @@ def dense_rank(df: DataFrame, order: Sequence[Column], values: Sequence[str], na
     Distinct values are numbered (an aggregate, so hot values collapse map-side)
     and joined back null-safely; adaptive execution splits skewed join keys.
     """
-    distinct_values = df.select(*values).distinct()
-    ranks = number_rows(distinct_values, order, name)
-    return _null_safe_join(df, ranks, values, name)
+    return _null_safe_join(df, rank_table(df, order, values, name), values, name)
 
 
 def top_dense_ranks(
@@ -134,8 +169,12 @@ def running_sum(df: DataFrame, order: Sequence[Column], value: str, name: str) -
     ``order`` must be a total order. The rows are range-partitioned and
     checkpointed as in :func:`number_rows`; each partition's running sum starts
     from the total of the partitions before it. NULL values add nothing; the
-    running sum is NULL only while every value so far is NULL.
+    running sum is NULL only while every value so far is NULL. An input of at
+    most :data:`SINGLE_TASK_ROWS` rows is summed by one window instead.
     """
+    if is_small(df):
+        through = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(name, F.sum(value).over(through))
     checkpoint_dir(df.sparkSession)
     tagged = (
         df.orderBy(*order)
@@ -162,7 +201,7 @@ def competition_rank(df: DataFrame, order: Sequence[Column], values: Sequence[st
     The rank of a value is one plus the number of rows ordered strictly before
     it: a running sum of counts over distinct values, joined back null-safely.
     """
-    counted = df.groupBy(*values).agg(F.count(F.lit(1)).alias("__cr_rows"))
+    counted = materialize(df.groupBy(*values).agg(F.count(F.lit(1)).alias("__cr_rows")))
     summed = running_sum(counted, order, "__cr_rows", "__cr_through")
     ranks = summed.select(*values, (F.col("__cr_through") - F.col("__cr_rows") + 1).cast("bigint").alias(name))
     return _null_safe_join(df, ranks, values, name)

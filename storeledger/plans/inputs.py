@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.plans import star
-from storeledger.sources.tables import read_sales_wide
+from storeledger.sources.tables import read_sales_wide, spread
 
 
 class LazyStar:
@@ -22,7 +22,7 @@ class LazyStar:
 
     @cached_property
     def wide(self) -> DataFrame:
-        return read_sales_wide(self.spark, self.folder)
+        return spread(read_sales_wide(self.spark, self.folder))
 
     @cached_property
     def keyed(self) -> DataFrame:

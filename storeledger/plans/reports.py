@@ -19,15 +19,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.measures import mean, pearson
-from storeledger.operators.numbering import dense_rank, top_dense_ranks
+from storeledger.operators.numbering import attach_ranks, dense_rank, materialize, rank_table, top_dense_ranks
 from storeledger.operators.relational import attach_scalar, attach_subtotal
 
 
 def rank(
     df: DataFrame, order: Sequence[Column], values: Sequence[str], name: str, top: int | None = None
 ) -> DataFrame:
+    """Dense rank of ``df`` rows; a full ranking first materialises the per-entity rows once."""
     if top is None:
-        return dense_rank(df, order, values, name)
+        return dense_rank(materialize(df), order, values, name)
     return top_dense_ranks(df, order, values, name, top)
 
 
@@ -247,10 +248,15 @@ def rating_correlation(base: DataFrame) -> DataFrame:
 
 def report_product_quality(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Rating and review ranks per product, with the rating/units correlation on every row."""
-    base = product_quality_base(fact, dim_products)
-    ranked = dense_rank(base, [F.col("rating").desc_nulls_last()], ["rating"], "highest_rating_rank")
-    ranked = dense_rank(ranked, [F.col("rating").asc_nulls_last()], ["rating"], "lowest_rating_rank")
-    ranked = dense_rank(ranked, [F.col("reviews").desc_nulls_last()], ["reviews"], "reviews_rank")
+    base = materialize(product_quality_base(fact, dim_products))
+    ranked = attach_ranks(
+        base,
+        [
+            (rank_table(base, [F.col("rating").desc_nulls_last()], ["rating"], "highest_rating_rank"), ["rating"], "highest_rating_rank"),
+            (rank_table(base, [F.col("rating").asc_nulls_last()], ["rating"], "lowest_rating_rank"), ["rating"], "lowest_rating_rank"),
+            (rank_table(base, [F.col("reviews").desc_nulls_last()], ["reviews"], "reviews_rank"), ["reviews"], "reviews_rank"),
+        ],
+    )
     with_corr = attach_scalar(ranked, rating_correlation(base))
     return shape_product_quality(with_corr)
 

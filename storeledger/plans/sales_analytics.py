@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.measures import mean
-from storeledger.operators.numbering import running_sum
+from storeledger.operators.numbering import materialize, running_sum
 from storeledger.plans.inputs import LazyStar
 from storeledger.plans.reports import dated, monthly_totals, rank, sale_totals
 
@@ -242,8 +242,10 @@ def product_abc_analysis_from(fact: DataFrame) -> DataFrame:
     B while below 95%, else C. Shares compare exactly on decimal totals; the
     running total is computed without a single-task window.
     """
-    per_product = fact.groupBy("product_key").agg(
-        F.coalesce(F.sum("sale_total_price"), F.lit(0).cast("decimal(22,2)")).alias("revenue")
+    per_product = materialize(
+        fact.groupBy("product_key").agg(
+            F.coalesce(F.sum("sale_total_price"), F.lit(0).cast("decimal(22,2)")).alias("revenue")
+        )
     )
     total = per_product.agg(F.sum("revenue").alias("total"))
     order = [F.col("revenue").desc(), F.col("product_key").asc()]

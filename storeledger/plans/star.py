@@ -140,16 +140,20 @@ def dim_dates(wide: DataFrame) -> DataFrame:
     return days.select(*[cols[name].cast(type_).alias(name) for name, type_ in DATE_COLUMNS])
 
 
-def star_tables(wide: DataFrame) -> dict[str, DataFrame]:
-    """All seven star tables from one wide table, keyed by published name."""
-    keyed = keyed_sales(wide)
+def star_tables(wide: DataFrame, keyed: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All seven star tables from one wide table, keyed by published name.
+
+    ``keyed`` may be a stored copy of :func:`keyed_sales` of ``wide`` so that
+    the seven tables read it instead of cleaning and hashing again.
+    """
+    keyed = keyed_sales(wide) if keyed is None else keyed
     return {
         "dim_customers": dim_customers(keyed),
         "dim_sellers": dim_sellers(keyed),
         "dim_products": dim_products(keyed),
         "dim_stores": dim_stores(keyed),
         "dim_suppliers": dim_suppliers(keyed),
-        "dim_dates": dim_dates(wide),
+        "dim_dates": dim_dates(keyed),
         "fact_sales": fact_sales(keyed),
     }
 

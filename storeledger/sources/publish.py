@@ -74,6 +74,10 @@ class TableStore:
         rows = log.join(latest, "run_id").select("table_name", "paths", "row_count").collect()
         return {r.table_name: (list(r.paths), r.row_count) for r in rows}
 
+    def staging_folder(self, namespace: str, name: str) -> str:
+        """A new folder for intermediate data of one run; never part of a commit."""
+        return f"{self.root}/{namespace}/_staging/{new_run_id()}/{name}"
+
     def read(self, namespace: str, table: str) -> DataFrame:
         tables = self.current(namespace)
         if table not in tables:

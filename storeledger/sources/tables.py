@@ -22,6 +22,19 @@ def read_sales_wide(spark: SparkSession, folder: str) -> DataFrame:
     return conform_wide(read_table(spark, folder, "sales_wide"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large table already scans in many splits and is returned as is; a file
+    with one huge row group scans in one task, and the per-row cleaning and
+    hashing after it would run on one core without this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_sale_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sale_files")
 

@@ -1,6 +1,7 @@
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from storeledger.operators import numbering
@@ -14,6 +15,14 @@ from storeledger.operators.numbering import (
 )
 
 
+@pytest.fixture(params=["one window", "distributed"])
+def ranking_mode(request, monkeypatch):
+    """Run each ranking test on the small-input path and on the distributed path."""
+    if request.param == "distributed":
+        monkeypatch.setattr(numbering, "SINGLE_TASK_ROWS", 0)
+    return request.param
+
+
 def _values(n, seed):
     rng = random.Random(seed)
     return [(f"k{i:04d}", rng.choice([None, 1, 2, 2, 3, 5, 8, 8, 8]), rng.choice([None, 10, 20])) for i in range(n)]
@@ -31,7 +40,7 @@ def test_number_rows_is_a_total_numbering(spark):
     assert got == expected.set_index("k")["n"].to_dict()
 
 
-def test_dense_rank_matches_brute_force_with_ties_and_nulls(spark):
+def test_dense_rank_matches_brute_force_with_ties_and_nulls(spark, ranking_mode):
     rows = _values(400, 2)
     df = spark.createDataFrame(rows, "k string, a int, b int").repartition(5)
     out = {r.k: r.r for r in dense_rank(df, [F.col("a").desc_nulls_last(), F.col("b").desc_nulls_last()], ["a", "b"], "r").collect()}
@@ -45,7 +54,7 @@ def test_dense_rank_matches_brute_force_with_ties_and_nulls(spark):
     assert out == {k: rank_of[(a, b)] for k, a, b in rows}
 
 
-def test_top_dense_ranks_agree_with_full_ranking(spark):
+def test_top_dense_ranks_agree_with_full_ranking(spark, ranking_mode):
     rows = _values(300, 3)
     df = spark.createDataFrame(rows, "k string, a int, b int")
     order = [F.col("a").desc_nulls_last()]
@@ -54,13 +63,13 @@ def test_top_dense_ranks_agree_with_full_ranking(spark):
     assert top == full
 
 
-def test_competition_rank_shares_lowest_rank(spark):
+def test_competition_rank_shares_lowest_rank(spark, ranking_mode):
     df = spark.createDataFrame([("a", 5), ("b", 5), ("c", 7), ("d", None), ("e", 9)], "k string, v int")
     out = {r.k: r.r for r in competition_rank(df, [F.col("v").asc_nulls_first()], ["v"], "r").collect()}
     assert out == {"d": 1, "a": 2, "b": 2, "c": 4, "e": 5}
 
 
-def test_running_sum_matches_cumulative_sum(spark):
+def test_running_sum_matches_cumulative_sum(spark, ranking_mode):
     rng = random.Random(4)
     rows = [(f"k{i:04d}", rng.choice([None, 1, 2, 3])) for i in range(300)]
     df = spark.createDataFrame(rows, "k string, v int").repartition(6)
@@ -92,7 +101,7 @@ def test_number_sales_spreads_a_hot_group(spark, monkeypatch):
     assert [a for _, a in got] == [1, 1] + [7] * 23
 
 
-def test_numbering_of_empty_input(spark):
+def test_numbering_of_empty_input(spark, ranking_mode):
     df = spark.createDataFrame([], "a int")
     assert number_rows(df, [F.col("a")], "n").count() == 0
     assert dense_rank(df, [F.col("a")], ["a"], "r").count() == 0
