@@ -8,15 +8,13 @@ final tables equal those of one uninterrupted run.
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.functions.keys import content_key
 from storeledger.functions.text import clean_text
 from storeledger.schemas import STORE, WIDE_COLUMNS, WIDE_NAMES, WIDE_SCHEMA, ddl
-from storeledger.session import path_exists, scratch_path
+from storeledger.session import scratch_path
 from storeledger.sources import csv_files
 from storeledger.streaming.epochs import EpochSink, batch_writer
 
@@ -30,12 +28,12 @@ LATE_DDL = "batch_id bigint, dropped_late bigint"
 CLOSE_AFTER_DAYS = 7
 
 
-def _run(stream_writer, checkpoint: str) -> list:
+def _run(stream_writer, checkpoint: str) -> None:
+    """Process everything available now, keeping progress in ``checkpoint``."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return query.recentProgress
 
 
 # ---------------------------------------------------------------- monthly
@@ -133,74 +131,49 @@ def daily_store_revenue_stream(
 ) -> tuple[DataFrame, DataFrame]:
     """Daily revenue per store from arriving deliveries, closing days a week behind.
 
-    The event time is the sale day. Spark's watermark for a batch is the
-    latest day of earlier batches minus the delay; a day is late when it is
-    more than ``close_after_days`` before that latest day, so the delay is
-    one day longer (days are whole). Late records are dropped by the
-    stateful aggregate and counted from the query progress. Returns
-    (daily revenue, dropped-late counts per batch).
+    Files arrive one per micro-batch. A record is late, and dropped, when its
+    sale day is more than ``close_after_days`` before the latest sale day of
+    the files that arrived earlier; days that far behind are closed. The
+    latest day seen is kept per epoch in the exactly-once sink, so the rule
+    holds across restarts. (Spark's own watermark judges late rows one batch
+    later than this rule and is only guaranteed in one direction, so it is
+    not used here.) Returns (daily revenue, dropped-late counts per batch).
     """
     sink = EpochSink(spark, out)
-    good, _ = csv_files.land_files(delivery_stream(spark, deliveries))
-    cleaned = clean_text(good.select(*WIDE_NAMES))
-    events = (
-        cleaned.where(F.col("sale_date").isNotNull())
-        .select(
-            content_key(*STORE.identity_columns).alias("store_key"),
-            F.col("sale_date").cast("timestamp").alias("event_time"),
-            "sale_total_price",
-        )
-        .withWatermark("event_time", f"{close_after_days + 1} days")
-    )
-    days = events.groupBy("store_key", "event_time").agg(
-        F.sum("sale_total_price").cast("decimal(22,2)").alias("revenue"), F.count(F.lit(1)).alias("orders")
-    )
-    updates = days.select("store_key", F.to_date("event_time").alias("sale_date"), "revenue", "orders")
-    writer = updates.writeStream.outputMode("update").foreachBatch(
-        batch_writer(sink, lambda batch, epoch: {"daily": batch})
-    )
-    dropped = dropped_by_watermark(_run(writer, checkpoint))
-    if dropped:
-        late = spark.createDataFrame(dropped, LATE_DDL)
-        late.coalesce(1).write.mode("append").parquet(f"{sink.root}/_late")
-    return daily_result(sink), late_result(sink)
 
+    def build(batch: DataFrame, epoch: int) -> dict[str, DataFrame]:
+        good, _ = csv_files.land_files(batch)
+        events = (
+            clean_text(good.select(*WIDE_NAMES))
+            .where(F.col("sale_date").isNotNull())
+            .select(content_key(*STORE.identity_columns).alias("store_key"), "sale_date", "sale_total_price")
+        )
+        earlier = sink.read("days_seen", "latest_day date").where(F.col("epoch") < epoch)
+        horizon = earlier.agg(F.date_sub(F.max("latest_day"), close_after_days).alias("horizon"))
+        judged = events.crossJoin(F.broadcast(horizon)).withColumn(
+            "late", F.coalesce(F.col("sale_date") < F.col("horizon"), F.lit(False))
+        )
+        kept = judged.where(~F.col("late")).groupBy("store_key", "sale_date").agg(
+            F.sum("sale_total_price").cast("decimal(22,2)").alias("revenue"), F.count(F.lit(1)).alias("orders")
+        )
+        dropped = judged.agg(
+            F.lit(epoch).cast("bigint").alias("batch_id"), F.count(F.when(F.col("late"), 1)).alias("dropped_late")
+        )
+        seen = events.agg(F.max("sale_date").alias("latest_day")).where(F.col("latest_day").isNotNull())
+        return {"daily": kept, "late": dropped, "days_seen": seen}
 
-def dropped_by_watermark(progress: list) -> list[tuple[int, int]]:
-    """(batch id, rows dropped as late) from streaming query progress reports."""
-    counts = []
-    for report in progress:
-        data = report if isinstance(report, dict) else json.loads(report.json)
-        operators = data.get("stateOperators", [])
-        counts.append((int(data["batchId"]), sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in operators)))
-    return counts
+    _run(delivery_stream(spark, deliveries).writeStream.foreachBatch(batch_writer(sink, build)), checkpoint)
+    return daily_result(sink), sink.read("late", LATE_DDL).drop("epoch")
 
 
 def daily_result(sink: EpochSink) -> DataFrame:
-    """The latest update of each (store, day) across committed epochs."""
+    """Revenue and kept records per (store, day), summed over committed epochs."""
     updates = sink.read("daily", DAILY_DDL)
-    latest = Window.partitionBy("store_key", "sale_date").orderBy(F.col("epoch").desc())
-    return (
-        updates.withColumn("__n", F.row_number().over(latest))
-        .where(F.col("__n") == 1)
-        .select(
-            "store_key",
-            "sale_date",
-            F.col("revenue").cast("double").alias("total_revenue"),
-            F.col("orders").alias("orders_count"),
-        )
+    return updates.groupBy("store_key", "sale_date").agg(
+        F.sum("revenue").cast("double").alias("total_revenue"), F.sum("orders").cast("bigint").alias("orders_count")
     )
 
 
-def late_result(sink: EpochSink) -> DataFrame:
-    path = f"{sink.root}/_late"
-    spark = sink.spark
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], LATE_DDL)
-    late = spark.read.schema(LATE_DDL).parquet(path)
-    return late.groupBy("batch_id").agg(F.max("dropped_late").alias("dropped_late"))
-
-
 def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly totals streamed from the landed wide table of ``folder``."""
     return monthly_revenue_stream(
