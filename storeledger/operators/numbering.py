@@ -155,8 +155,13 @@ def number_sales(df: DataFrame, order_columns: Sequence[str], name: str) -> Data
     ``df`` must consist of ``order_columns`` only, so that rows tied on the
     whole order are identical: they are counted once per distinct row (a
     map-side combined aggregate, safe for a hot group of copies), expanded
-    back with a copy number that breaks the tie, and numbered.
+    back with a copy number that breaks the tie, and numbered. An input of at
+    most :data:`SINGLE_TASK_ROWS` rows (proven by a count) is numbered by one
+    window instead.
     """
+    if is_small(df):
+        window = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_columns])
+        return df.withColumn(name, F.row_number().over(window).cast("bigint"))
     grouped = df.groupBy(*order_columns).agg(F.count(F.lit(1)).alias("__copies"))
     expanded = explode_copies(grouped, "__copies", "__copy", order_columns).drop("__copies")
     order = [F.col(c).asc_nulls_first() for c in order_columns] + [F.col("__copy").asc()]

@@ -42,6 +42,15 @@ def attach_subtotal(
     return joined.withColumn(name, F.when(present, F.col(name)).otherwise(fill))
 
 
+def scalars(one_row: DataFrame) -> dict:
+    """The values of a one-row global aggregate, fetched to the driver (a handful of values)."""
+    row = one_row.first()
+    return {} if row is None else row.asDict()
+
+
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Put the columns of a one-row frame on every row (a broadcast of one row)."""
-    return df.crossJoin(F.broadcast(one_row))
+    """Put the values of a one-row aggregate on every row as typed literals."""
+    values = scalars(one_row)
+    return df.withColumns(
+        {f.name: F.lit(values.get(f.name)).cast(f.dataType) for f in one_row.schema.fields}
+    )

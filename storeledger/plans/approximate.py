@@ -69,15 +69,14 @@ def approx_top_products_from(fact: DataFrame, share: float = HEAVY_SHARE) -> Dat
     support = min(CANDIDATE_SUPPORT, share)
     summary = keys.stat.freqItems(["product_key"], support)
     candidates = summary.select(F.explode("product_key_freqItems").alias("product_key"))
-    total = keys.agg(F.count(F.lit(1)).alias("n"))
+    n = keys.count()
     counted = keys.join(F.broadcast(candidates), "product_key").groupBy("product_key").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    with_total = counted.crossJoin(F.broadcast(total))
-    return with_total.where(F.col("rows") >= F.lit(share) * F.col("n")).select(
+    return counted.where(F.col("rows") >= F.lit(share * n)).select(
         "product_key",
         F.col("rows").cast("double").alias("approx_rows"),
-        (F.col("rows") / F.col("n")).cast("double").alias("share"),
+        (F.col("rows") / F.lit(n)).cast("double").alias("share"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from storeledger.functions.measures import mean
 from storeledger.operators.numbering import materialize, running_sum
+from storeledger.operators.relational import attach_scalar, scalars
 from storeledger.plans.inputs import LazyStar
 from storeledger.plans.reports import dated, monthly_totals, rank, sale_totals
 
@@ -247,10 +248,10 @@ def product_abc_analysis_from(fact: DataFrame) -> DataFrame:
             F.coalesce(F.sum("sale_total_price"), F.lit(0).cast("decimal(22,2)")).alias("revenue")
         )
     )
-    total = per_product.agg(F.sum("revenue").alias("total"))
+    total = scalars(per_product.agg(F.sum("revenue").alias("total")))["total"]
     order = [F.col("revenue").desc(), F.col("product_key").asc()]
     cumulative = running_sum(per_product, order, "revenue", "through")
-    with_total = cumulative.crossJoin(F.broadcast(total))
+    with_total = cumulative.withColumn("total", F.lit(total).cast("decimal(32,2)"))
     before = F.col("through") - F.col("revenue")
     positive = F.col("total") > 0
     abc = (
@@ -353,7 +354,7 @@ def monthly_revenue_forecast_from(fact: DataFrame, horizon: int = FORECAST_MONTH
         F.avg("y").alias("mean_y"),
         F.max("t").alias("last_t"),
     )
-    fitted = months.crossJoin(F.broadcast(trend)).withColumn(
+    fitted = attach_scalar(months, trend).withColumn(
         "base", F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean_y"))
     )
     seasonal = fitted.groupBy("month").agg(F.avg(F.col("y") - F.col("base")).alias("effect"))

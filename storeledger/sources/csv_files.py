@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from storeledger.functions.dates import parse_date_text
 from storeledger.schemas import WIDE_COLUMNS, WIDE_NAMES
+from storeledger.sources.tables import spread
 
 # A record: quoted stretches (which may hold line breaks) or other characters, up to a line end.
 RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)*+)(?:\r?\n|$)'
@@ -132,7 +133,7 @@ def land_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     good: the 50 wide columns, source_path and record_number.
     quarantined: source_path, record_number, record (raw text) and reason.
     """
-    parsed = parse_records(split_records(files))
+    parsed = parse_records(split_records(spread(files) if not files.isStreaming else files))
     good = parsed.where(F.col("problem").isNull()).select(*WIDE_NAMES, "source_path", "record_number")
     bad = parsed.where(F.col("problem").isNotNull()).select(
         "source_path", "record_number", "record", F.col("problem").alias("reason")

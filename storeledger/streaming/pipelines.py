@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from storeledger.functions.keys import content_key
 from storeledger.functions.text import clean_text
+from storeledger.operators.relational import attach_scalar
 from storeledger.schemas import STORE, WIDE_COLUMNS, WIDE_NAMES, WIDE_SCHEMA, ddl
 from storeledger.session import scratch_path
 from storeledger.sources import csv_files
@@ -150,7 +151,7 @@ def daily_store_revenue_stream(
         )
         earlier = sink.read("days_seen", "latest_day date").where(F.col("epoch") < epoch)
         horizon = earlier.agg(F.date_sub(F.max("latest_day"), close_after_days).alias("horizon"))
-        judged = events.crossJoin(F.broadcast(horizon)).withColumn(
+        judged = attach_scalar(events, horizon).withColumn(
             "late", F.coalesce(F.col("sale_date") < F.col("horizon"), F.lit(False))
         )
         kept = judged.where(~F.col("late")).groupBy("store_key", "sale_date").agg(

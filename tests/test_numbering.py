@@ -83,7 +83,7 @@ def test_running_sum_matches_cumulative_sum(spark, ranking_mode):
     assert out == expected
 
 
-def test_number_sales_handles_repeated_rows(spark):
+def test_number_sales_handles_repeated_rows(spark, ranking_mode):
     rows = [(1, "x")] * 5 + [(None, "y")] * 3 + [(2, None)]
     df = spark.createDataFrame(rows, "a int, b string")
     out = number_sales(df, ["a", "b"], "n").orderBy("n").collect()
@@ -93,6 +93,7 @@ def test_number_sales_handles_repeated_rows(spark):
 
 def test_number_sales_spreads_a_hot_group(spark, monkeypatch):
     monkeypatch.setattr(numbering, "COPY_CHUNK", 4)
+    monkeypatch.setattr(numbering, "SINGLE_TASK_ROWS", 0)
     rows = [(7, "hot")] * 23 + [(1, "cold")] * 2
     df = spark.createDataFrame(rows, "a int, b string")
     out = number_sales(df, ["a", "b"], "n")
