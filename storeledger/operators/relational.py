@@ -43,7 +43,7 @@ def attach_subtotal(
 
 
 def scalars(one_row: DataFrame) -> dict:
-    """The values of a one-row global aggregate, fetched to the driver (a handful of values)."""
+    """The values of a one-row global aggregate, fetched to the Spark driver (a handful of values)."""
     row = one_row.first()
     return {} if row is None else row.asDict()
 
