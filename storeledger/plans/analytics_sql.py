@@ -222,3 +222,37 @@ KEY_COLLISION_AUDIT_SQL = f"WITH {KEYED_SALES_CTES} " + " UNION ALL ".join(
     f"FROM (SELECT DISTINCT {e.key}, {', '.join(e.identity_columns)} FROM keyed) GROUP BY {e.key} HAVING COUNT(*) > 1"
     for e in ENTITIES
 )
+
+# Customer keys grouped through shared source ids or e-mails: reachability over the link graph.
+CUSTOMER_IDENTITY_GROUPS_SQL = f"""WITH RECURSIVE {STAR_CTES},
+links AS (
+  SELECT customer_key, 'id:' || CAST(source_customer_id AS VARCHAR) AS link FROM dim_customers
+  WHERE source_customer_id IS NOT NULL
+  UNION
+  SELECT customer_key, 'email:' || TRIM(lower(email), ' ') FROM dim_customers WHERE email IS NOT NULL),
+edges AS (SELECT DISTINCT a.customer_key AS src, b.customer_key AS dst FROM links a JOIN links b ON a.link = b.link),
+reach(src, dst) AS (
+  SELECT customer_key, customer_key FROM dim_customers
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src)
+SELECT src AS customer_key, min(dst) AS group_key, CAST(COUNT(*) AS BIGINT) AS group_size FROM reach GROUP BY src"""
+
+# Products holding at least 1% of all fact rows, with their exact row counts.
+HEAVY_PRODUCTS_SQL = f"""WITH {STAR_CTES},
+n AS (SELECT COUNT(*) AS n FROM fact)
+SELECT product_key, CAST(COUNT(*) AS DOUBLE) AS approx_rows, CAST(COUNT(*) AS DOUBLE) / max(n.n) AS share
+FROM fact CROSS JOIN n GROUP BY product_key HAVING COUNT(*) >= 0.01 * max(n.n)"""
+
+_PRODUCT_COLUMNS = [
+    "source_product_id", "name", "category", "pet_category", "price", "stock_quantity", "weight", "color",
+    "size", "brand", "material", "description", "rating", "reviews", "release_date", "expiry_date",
+]
+_SAME = " AND ".join(f"s.{c} IS NOT DISTINCT FROM t.{c}" for c in _PRODUCT_COLUMNS)
+_PICK = ", ".join(f"CASE WHEN s.product_key IS NOT NULL THEN s.{c} ELSE t.{c} END AS {c}" for c in _PRODUCT_COLUMNS)
+
+# The product dimension merged into the earlier published one, with the kind of change per key.
+UPSERT_PRODUCT_DIMENSION_SQL = f"""WITH {STAR_CTES}
+SELECT COALESCE(s.product_key, t.product_key) AS product_key, {_PICK},
+       CASE WHEN t.product_key IS NULL THEN 'inserted' WHEN s.product_key IS NULL THEN 'kept'
+            WHEN {_SAME} THEN 'unchanged' ELSE 'updated' END AS change
+FROM dim_products s FULL OUTER JOIN product_snapshot t ON s.product_key = t.product_key"""
