@@ -42,7 +42,7 @@ class EpochSink:
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], f"{schema}, epoch bigint")
         rows = self.spark.read.schema(f"{schema}, epoch bigint").parquet(path)
-        return rows.join(F.broadcast(self.committed().select("epoch")), "epoch").select(
+        return rows.join(self.committed().select("epoch"), "epoch").select(
             *[c for c in rows.columns if c != "epoch"], "epoch"
         )
 

@@ -110,7 +110,7 @@ def landing_stream(spark: SparkSession, deliveries: str, out: str, checkpoint: s
         earlier = sink.read("files", "source_path string").where(F.col("epoch") < epoch).select(
             F.col("source_path").alias("path")
         )
-        fresh = csv_files.csv_deliveries(batch).join(F.broadcast(earlier), "path", "left_anti")
+        fresh = csv_files.csv_deliveries(batch).join(earlier, "path", "left_anti")
         good, bad = csv_files.land_files(fresh)
         return {"good": good, "quarantine": bad, "files": fresh.select(F.col("path").alias("source_path"))}
 
