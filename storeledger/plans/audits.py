@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 from storeledger.plans.inputs import LazyStar
 from storeledger.schemas import ENTITIES, WIDE_NAMES
+from storeledger.session import scratch_path
+from storeledger.sources.publish import Output, TableStore
 from storeledger.sources.tables import read_sales_wide
 
 # ------------------------------------------------------------- profiling
@@ -95,8 +97,14 @@ def deduplicate_sales_wide_from(wide: DataFrame) -> DataFrame:
     return wide.select(*WIDE_NAMES).distinct()
 
 
+def publish_deduplicated(store: TableStore, wide: DataFrame) -> DataFrame:
+    """Write the de-duplicated wide table and return it as written."""
+    store.publish("landed", {"sales_wide_deduplicated": Output(deduplicate_sales_wide_from(wide))})
+    return store.read("landed", "sales_wide_deduplicated")
+
+
 def deduplicate_sales_wide(spark: SparkSession, folder: str) -> DataFrame:
-    return deduplicate_sales_wide_from(read_sales_wide(spark, folder))
+    return publish_deduplicated(TableStore(spark, scratch_path(spark, "store")), read_sales_wide(spark, folder))
 
 
 # ------------------------------------------------------------ key audits
