@@ -127,13 +127,13 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
 
 
-def land_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good, quarantined) records of the ``.csv`` deliveries.
+def parse_files(files: DataFrame) -> DataFrame:
+    """Every record of the ``.csv`` deliveries, typed, with its ``problem`` (NULL when good)."""
+    return parse_records(split_records(spread(files) if not files.isStreaming else files))
 
-    good: the 50 wide columns, source_path and record_number.
-    quarantined: source_path, record_number, record (raw text) and reason.
-    """
-    parsed = parse_records(split_records(spread(files) if not files.isStreaming else files))
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good, quarantined) rows of parsed records."""
     good = parsed.where(F.col("problem").isNull()).select(*WIDE_NAMES, "source_path", "record_number")
     bad = parsed.where(F.col("problem").isNotNull()).select(
         "source_path", "record_number", "record", F.col("problem").alias("reason")
@@ -141,9 +141,21 @@ def land_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def file_counts(files: DataFrame) -> DataFrame:
-    """Per ``.csv`` delivery: records, good records and bad records (header-only files give 0)."""
-    parsed = parse_records(split_records(files)).groupBy("source_path").agg(
+def land_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good, quarantined) records of the ``.csv`` deliveries.
+
+    good: the 50 wide columns, source_path and record_number.
+    quarantined: source_path, record_number, record (raw text) and reason.
+    """
+    return split_parsed(parse_files(files))
+
+
+def file_counts(files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Per ``.csv`` delivery: records, good records and bad records (header-only files give 0).
+
+    ``parsed`` may be a stored copy of :func:`parse_files` of ``files``.
+    """
+    parsed = (parse_files(files) if parsed is None else parsed).groupBy("source_path").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("problem").isNull(), 1)).alias("good_records"),
         F.count(F.when(F.col("problem").isNotNull(), 1)).alias("bad_records"),
