@@ -31,8 +31,3 @@ def parse_date_text(text: Column) -> Column:
     iso = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
     us = F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(text, "M/d/yyyy"))
     return F.coalesce(iso, us)
-
-
-def months_between_starts(later: Column, earlier: Column) -> Column:
-    """Whole calendar months from ``earlier``'s month to ``later``'s month."""
-    return ((F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)).cast("int")

@@ -10,26 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def exact_sum(column: str | Column) -> Column:
-    """Sum as decimal (exact); NULL when every input is NULL."""
-    return F.sum(F.col(column) if isinstance(column, str) else column)
-
-
-def as_double(column: str | Column) -> Column:
-    return (F.col(column) if isinstance(column, str) else column).cast("double")
-
-
 def mean(column: str | Column) -> Column:
     """Mean of the non-NULL values: exact sum as double over their count; NULL if none."""
     c = F.col(column) if isinstance(column, str) else column
     return F.try_divide(F.sum(c).cast("double"), F.count(c))
 
 
-def long_sum(column: str | Column) -> Column:
-    c = F.col(column) if isinstance(column, str) else column
-    return F.sum(c.cast("bigint"))
-
-
 def pearson(x: str | Column, y: str | Column) -> Column:
     """Pearson coefficient over pairs with both values present.
 

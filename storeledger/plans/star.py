@@ -19,7 +19,6 @@ from storeledger.schemas import (
     CUSTOMER,
     DATE_COLUMNS,
     ENTITIES,
-    FACT_COLUMNS,
     PRODUCT,
     SALE_ORDER,
     SELLER,
@@ -157,5 +156,3 @@ def star_tables(wide: DataFrame, keyed: DataFrame | None = None) -> dict[str, Da
         "fact_sales": fact_sales(keyed),
     }
 
-
-FACT_NAMES = [name for name, _ in FACT_COLUMNS]

@@ -222,7 +222,6 @@ SUPPLIER = Entity(
 )
 
 ENTITIES: tuple[Entity, ...] = (CUSTOMER, SELLER, PRODUCT, STORE, SUPPLIER)
-ENTITY_KEYS: list[str] = [e.key for e in ENTITIES]
 
 # Total order of sale rows that numbers the fact (ascending, NULLs first):
 # the source columns first, then the five entity keys and the unit price.
