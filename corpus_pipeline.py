@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeledger.llm import mixing, packing, quality
+from storeledger.llm import mixing, near_duplicates, packing, personal_data, quality
 from storeledger.session import scratch_path
 from storeledger.sources.tables import read_table
 
@@ -20,6 +20,16 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return quality.keep_good_documents(docs)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return near_duplicates.keep_one_of_each(docs)
+
+
+def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Replace personal data, and terms that give it away, in the texts."""
+    return personal_data.without_personal_data(docs)
+
+
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of small sources to reach the sources' target weights."""
     mixed = mixing.mix_sources(docs)
@@ -33,6 +43,8 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", keep_quality),
+    ("near-duplicates", drop_near_duplicates),
+    ("personal data", remove_personal_data),
     ("mixing", mix),
     ("packing", pack),
 ]
