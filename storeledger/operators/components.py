@@ -1,12 +1,10 @@
-"""Connected components of a bipartite graph of nodes and shared link values.
-
-Two nodes are connected when they share a link value (an id, an e-mail, ...),
-transitively. Labels start as the node itself; each round, every link takes
-the smallest label of its nodes and every node the smallest label of its
-links. Rounds repeat until no label changes, so every node ends with the
-smallest node of its component. Each round is a pair of aggregates and joins
-(hot link values collapse map-side) and its result is checkpointed, so the
-lineage stays one round long and a lost executor recomputes one round.
+"""Connected components of graphs whose links are spread over the cluster.
+
+Each round has two steps. First every node links its larger neighbours to its
+smallest one, then every node links its smaller neighbours to the smallest of
+them. Components contract to stars around their smallest node in a number of
+rounds that grows with the logarithm of the graph, so long chains finish too.
+Every round's links are checkpointed, and a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -16,29 +14,51 @@ from pyspark.sql import functions as F
 
 from storeledger.session import checkpoint_dir
 
-MAX_ROUNDS = 200
+
+def _toward_smallest(links: DataFrame) -> DataFrame:
+    """Link the larger neighbours of each node to the smallest node among it and its neighbours."""
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    return both.where(F.col("b") > F.col("a")).join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _under_smallest(links: DataFrame) -> DataFrame:
+    """Link each node, and its smaller neighbours, to the smallest of these; ``a`` is the larger end of each link."""
+    smallest = links.groupBy("a").agg(F.min("b").alias("m"))
+    moved = links.join(smallest, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(smallest.withColumnRenamed("m", "b")).distinct()
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """(node, component) of every node in ``links`` (a, b); the component is its smallest node.
+
+    Links with a null end or from a node to itself are left out.
+    """
+    checkpoint_dir(links.sparkSession)
+    ends = [F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")]
+    links = links.where(F.col("a") != F.col("b")).select(*ends).distinct().checkpoint(eager=True)
+    before = None
+    while True:
+        # Count and sum of hashes tell whether the round changed any link.
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            )
+        before = state
+        links = _under_smallest(_toward_smallest(links)).checkpoint(eager=True)
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, node: str, link: str, label: str) -> DataFrame:
     """Label every row of ``nodes`` with the smallest ``node`` value of its component.
 
-    ``links`` holds (node, link) pairs; nodes without links are their own component.
+    ``links`` holds (node, link) pairs, and nodes that share a link value are
+    connected. Nodes without links are their own component.
     """
-    checkpoint_dir(nodes.sparkSession)
-    edges = links.select(node, link).distinct().checkpoint(eager=True)
-    labels = nodes.select(node, F.col(node).alias(label)).distinct().checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        link_labels = edges.join(labels, node).groupBy(link).agg(F.min(label).alias("__link_label"))
-        offered = edges.join(link_labels, link).groupBy(node).agg(F.min("__link_label").alias("__offer"))
-        updated = (
-            labels.join(offered, node, "left")
-            .select(node, F.least(F.col(label), F.coalesce(F.col("__offer"), F.col(label))).alias(label))
-            .checkpoint(eager=True)
-        )
-        changed = updated.join(labels.withColumnRenamed(label, "__before"), node).where(
-            F.col(label) != F.col("__before")
-        )
-        labels = updated
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError(f"components did not settle within {MAX_ROUNDS} rounds")
+    pairs = links.select(F.col(node).alias("a"), F.col(link).alias("v")).where(F.col("v").isNotNull())
+    hubs = pairs.groupBy("v").agg(F.min("a").alias("b"))
+    found = linked_components(pairs.join(hubs, "v").select("a", "b"))
+    distinct_nodes = nodes.select(node).distinct()
+    return distinct_nodes.join(found.withColumnRenamed("node", node), node, "left").select(
+        node, F.coalesce("component", node).alias(label)
+    )
