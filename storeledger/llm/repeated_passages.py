@@ -4,7 +4,8 @@ Relative Lempel-Ziv parsing: the texts are cut into reference blocks, and each
 block is factored against the reference blocks that can hold a long factor of
 it. An index of anchors finds these. The anchor of a window of words is the
 lowest hash of a short run inside it, so equal windows have equal anchors
-wherever they stand. The first block with an anchor is its reference; every other
+wherever they stand. Among the blocks with an anchor, that of the text
+with the lowest hash is the reference; every other
 block with that anchor is parsed against it, and factors as long as a window are
 duplicates at both ends.
 
@@ -31,51 +32,87 @@ WINDOW = 35
 #: Words in the runs from which anchors are chosen.
 ANCHOR = 16
 #: Windows that start in one reference block.
-BLOCK = 512
+BLOCK = 128
 
 
 def window_anchors(words: np.ndarray) -> np.ndarray:
     """The anchor of every window."""
-    short = runs(words, ANCHOR)
+    lowest, reach = runs(words, ANCHOR), 1
     wide = WINDOW - ANCHOR + 1
-    return np.lib.stride_tricks.sliding_window_view(short, wide).min(axis=1) if len(short) >= wide else short[:0]
+    if len(lowest) < wide:
+        return lowest[:0]
+    while 2 * reach <= wide:
+        lowest = np.minimum(lowest[:-reach], lowest[reach:])
+        reach *= 2
+    rest = wide - reach
+    return np.minimum(lowest[:-rest], lowest[rest:]) if rest else lowest
 
 
-def block_id(text_hash: int, block: int) -> int:
-    return int(mix(np.array([text_hash], np.int64).view(np.uint64) + np.uint64(block * 0x9E3779B1))[0] >> np.uint64(1))
+def short_hashes(words: np.ndarray) -> np.ndarray:
+    """Word hashes cut to 32 bits, which is plenty for windows of many words."""
+    return words >> np.uint64(32)
 
 
-def _blocks(batch: pa.RecordBatch, seen: set[int]) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(text hash, block number, words with those that its last windows reach into) of texts that are new to the task."""
-    row, hashes = 0, batch.column("text_hash").to_pylist()
-    for texts in slices(batch.column("text").cast(pa.binary()).to_pylist()):
+class Slice:
+    """Windows and reference blocks of the texts of one slice, laid out in arrays."""
+
+    def __init__(self, texts: list[bytes], hashes: np.ndarray):
         words = Words(texts)
-        for i in range(len(texts)):
-            key, own = hashes[row], words.of_text(i)
-            row += 1
-            if len(own) >= WINDOW and key not in seen:
-                seen.add(key)
-                for number, start in enumerate(range(0, len(own) - WINDOW + 1, BLOCK)):
-                    yield key, number, own[start : start + BLOCK + WINDOW - 1]
+        self.words, lengths = short_hashes(words.hashes), np.diff(words.first)
+        windows = np.maximum(lengths - WINDOW + 1, 0)
+        blocks = -(-windows // BLOCK)
+        self.text = np.repeat(np.arange(len(texts)), blocks)
+        self.number = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+        self.start = words.first[:-1][self.text] + self.number * BLOCK
+        self.windows = np.minimum(windows[self.text] - self.number * BLOCK, BLOCK)
+        self.hash = hashes[self.text]
+        mixed = mix(self.hash.view(np.uint64) + self.number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        self.block = (mix(mixed) >> np.uint64(1)).view(np.int64)
+
+
+def _new_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[Slice]:
+    """Slices of the texts in a task, each distinct one once."""
+    seen: set[int] = set()
+    for batch in batches:
+        hashes = batch.column("text_hash").to_numpy()
+        new = np.zeros(len(hashes), bool)
+        new[np.unique(hashes, return_index=True)[1]] = True
+        new &= np.fromiter((h not in seen for h in hashes.tolist()), bool, len(hashes))
+        seen.update(hashes.tolist())
+        hashes, at = hashes[new], 0
+        for texts in slices(batch.column("text").filter(pa.array(new)).cast(pa.binary()).to_pylist()):
+            yield Slice(texts, hashes[at : at + len(texts)])
+            at += len(texts)
 
 
 def _anchors(texts: DataFrame) -> DataFrame:
-    """The distinct anchors of each block, and whether a window with that anchor occurs twice in the block."""
+    """The anchors of each block, and whether a window with that anchor occurs twice in the block."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            for key, number, words in _blocks(batch, seen):
-                anchors, windows = window_anchors(words), runs(words, WINDOW)
-                _, place, counts = np.unique(windows, return_inverse=True, return_counts=True)
-                distinct, group = np.unique(anchors, return_inverse=True)
-                twice = np.bincount(group, counts[place] > 1) > 0
-                blocks = np.full(len(distinct), block_id(key, number))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(distinct)), pa.array(blocks), pa.array(twice)], names=["anchor", "block", "twice"]
-                )
+        for part in _new_slices(batches):
+            anchors, hashes = window_anchors(part.words), runs(part.words, WINDOW)
+            group = np.repeat(np.arange(len(part.block)), part.windows)
+            first = np.repeat(part.start - np.cumsum(part.windows) + part.windows, part.windows)
+            window = first + np.arange(len(group))
+            own = mix(hashes[window] + group.astype(np.uint64))
+            order = np.argsort(own)
+            same = own[order][1:] == own[order][:-1]
+            twice = np.zeros(len(own), bool)
+            twice[order[1:][same]] = twice[order[:-1][same]] = True
+            anchors = anchors[window]
+            change = np.ones(len(group), bool)
+            change[1:] = (anchors[1:] != anchors[:-1]) | (group[1:] != group[:-1]) | (twice[1:] != twice[:-1])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(signed(anchors[change])),
+                    pa.array(part.block[group[change]]),
+                    pa.array(part.hash[group[change]]),
+                    pa.array(twice[change]),
+                ],
+                names=["anchor", "block", "text_hash", "twice"],
+            )
 
-    return texts.mapInArrow(find, "anchor long, block long, twice boolean")
+    return texts.mapInArrow(find, "anchor long, block long, text_hash long, twice boolean")
 
 
 def _needed_blocks(texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -84,17 +121,15 @@ def _needed_blocks(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(hash_filter(blocks))
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, seen = shared.value, set()
-        for batch in batches:
-            found = [(block_id(key, n), key, n, words) for key, n, words in _blocks(batch, seen)]
-            if found:
-                held = may_hold(wanted, np.array([f[0] for f in found]))
-                rows = [(i, key, n, words.tobytes()) for (i, key, n, words), h in zip(found, held, strict=True) if h]
-                columns = list(zip(*rows, strict=True)) or [()] * 4
-                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["block", "text_hash", "number", "words"]
-                )
+        for part in _new_slices(batches):
+            held = np.flatnonzero(may_hold(shared.value, part.block))
+            starts, ends = part.start[held], part.start[held] + part.windows[held] + WINDOW - 1
+            words = part.words.astype(np.uint32)
+            found = [words[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+            arrays = [pa.array(part.block[held]), pa.array(part.hash[held]), pa.array(part.number[held], pa.int32())]
+            yield pa.RecordBatch.from_arrays(
+                [*arrays, pa.array(found, pa.binary())], names=["block", "text_hash", "number", "words"]
+            )
 
     found = texts.mapInArrow(collect, "block long, text_hash long, number int, words binary")
     return materialize(found.join(blocks, "block").dropDuplicates(["block"]))
@@ -132,7 +167,7 @@ def _parsed(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
             rows = []
             columns = [batch.column(i).to_pylist() for i in (0, 1, 3, 4)]
             for i, (block, reference, words, source) in enumerate(zip(*columns, strict=True)):
-                words, source = np.frombuffer(words, np.uint64), np.frombuffer(source, np.uint64)
+                words, source = (np.frombuffer(x, np.uint32).astype(np.uint64) for x in (words, source))
                 found, used = parse(words, source, block == reference)
                 rows += [(block, a, b, None, None) for a, b in _spans(found)]
                 if block == reference:
@@ -157,12 +192,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans (``first``, ``end``) of repeated words for each ``text_hash``; overlapping ones aren't joined."""
     texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_hash"), "text")
     anchors = _anchors(texts)
+    # Texts that share a passage agree on the text that it is copied from, so a block has few references.
     index = anchors.groupBy("anchor").agg(
-        F.min("block").alias("reference"), F.max("block").alias("other"), F.max("twice").alias("repeats")
+        F.min_by("block", "text_hash").alias("reference"),
+        (F.min("block") != F.max("block")).alias("shared"),
+        F.max("twice").alias("repeats"),
     )
-    index = index.where((F.col("reference") != F.col("other")) | F.col("repeats"))
+    index = index.where(F.col("shared") | F.col("repeats")).select("anchor", "reference")
     pairs = (
-        anchors.join(index, "anchor")
+        anchors.drop("text_hash")
+        .join(index, "anchor")
         .where((F.col("block") != F.col("reference")) | F.col("twice"))
         .groupBy("block", "reference")
         .agg(F.collect_set("anchor").alias("anchors"))
