@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.llm.columns import free_name
+from storeledger.llm.filters import hash_filter, may_hold
 from storeledger.llm.hashing import Words, mix, runs, signed, slices
 from storeledger.operators.components import linked_components
 from storeledger.operators.numbering import materialize
@@ -79,43 +80,46 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     return np.sort(often.select("value").toPandas()["value"].to_numpy(np.int64).view(np.uint64))
 
 
+def _set_id(values: np.ndarray) -> int:
+    """A 63-bit digest that stands for a set of shingles; -1 for the empty one."""
+    if not len(values):
+        return -1
+    return int.from_bytes(hashlib.blake2b(values.tobytes(), digest_size=8).digest(), "little") >> 1
+
+
 def _described(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Each row's set size, digest, sketch, signature and retained values."""
+    """Each row's set: its size, digest, signature and retained values.
+
+    A task gives the values of equal sets once, so a large group of copies adds
+    at most a row for each task to an inverted list.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, seen = shared.value, set()
         for batch in batches:
             rows = []
             for values in _each_text(batch, size):
-                n = len(values)
-                common = shared.value
+                n, key = len(values), _set_id(values)
+                if key in seen or not n:
+                    rows.append((n, key, 0, 0, None, None))
+                    continue
+                seen.add(key)
                 at = np.minimum(np.searchsorted(common, values), len(common) - 1)
                 rare = values[common[at] != values] if len(common) else values
                 keep = n - -(-percent * n // 100) + 1
-                mostly = n > 0 and len(rare) < keep
-                digest = hashlib.blake2b(values.tobytes(), digest_size=16).digest()
-                rows.append(
-                    (
-                        n,
-                        digest,
-                        _signature(values),
-                        signed(values[:SKETCH]),
-                        signed(rare[:keep]),
-                        signed(values[:keep]) if mostly else None,
-                        len(rare),
-                    )
-                )
-            columns = list(zip(*rows, strict=True)) or [()] * 7
-            types = [pa.int64(), pa.binary(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.int64()]
+                often = signed(values[:keep]) if len(rare) < keep else None
+                rows.append((n, key, _signature(values), len(rare), signed(rare[:keep]), often))
+            columns = list(zip(*rows, strict=True)) or [()] * 6
+            types = [*[pa.int64()] * 4, *[pa.list_(pa.int64())] * 2]
             arrays = [batch.column("doc_id"), batch.column("text_hash")]
             arrays += [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
-            names = ["doc_id", "text_hash", "n", "digest", "bits", "sketch", "retained", "frequent", "n_rare"]
+            names = ["doc_id", "text_hash", "n", "id", "bits", "n_rare", "retained", "frequent"]
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
         describe,
-        "doc_id long, text_hash long, n long, digest binary, bits long, sketch array<long>, "
-        "retained array<long>, frequent array<long>, n_rare long",
+        "doc_id long, text_hash long, n long, id long, bits long, n_rare long, retained array<long>, frequent array<long>",
     )
 
 
@@ -124,10 +128,17 @@ Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def _paired(postings: DataFrame, pairs_of: Callable[..., Pairs]) -> DataFrame:
-    """Distinct pairs of ids that ``pairs_of`` finds in columns sorted by ``value``; it always gets whole lists."""
+    """Distinct pairs of ids that ``pairs_of`` finds in columns sorted by ``value`` and ``id``.
+
+    It gets whole lists, each with an id once.
+    """
     names = ["value", *[c for c in postings.columns if c != "value"]]
 
     def emit(columns: Columns) -> Iterator[pa.RecordBatch]:
+        value, ids = columns[:2]
+        first = np.ones(len(value), bool)
+        first[1:] = (value[1:] != value[:-1]) | (ids[1:] != ids[:-1])
+        columns = [c[first] for c in columns]
         for a, b in pairs_of(*columns):
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
@@ -141,7 +152,7 @@ def _paired(postings: DataFrame, pairs_of: Callable[..., Pairs]) -> DataFrame:
                 held = [c[last:] for c in held]
         yield from emit(held)
 
-    return postings.repartition("value").sortWithinPartitions("value").mapInArrow(generate, "a long, b long").distinct()
+    return postings.repartition("value").sortWithinPartitions("value", "id").mapInArrow(generate, "a long, b long").distinct()
 
 
 def _alike(n: np.ndarray, bits: np.ndarray, i: np.ndarray | int, j: np.ndarray, percent: int) -> np.ndarray:
@@ -182,10 +193,19 @@ def _central_pairs(value: np.ndarray, ids: np.ndarray, n: np.ndarray, bits: np.n
 
 
 def _crossing_pairs(percent: int) -> Callable[..., Pairs]:
-    """Pairs between components that may be linked by frequent shingles alone."""
+    """Pairs between components that may be linked by frequent shingles alone.
+
+    Documents with the same lowest value are paired in that value's list only.
+    """
 
     def pairs(
-        value: np.ndarray, ids: np.ndarray, n: np.ndarray, bits: np.ndarray, n_rare: np.ndarray, component: np.ndarray
+        value: np.ndarray,
+        ids: np.ndarray,
+        n: np.ndarray,
+        bits: np.ndarray,
+        n_rare: np.ndarray,
+        lowest: np.ndarray,
+        component: np.ndarray,
     ) -> Pairs:
         shared = n - n_rare
         for at in _each_list(value):
@@ -193,47 +213,52 @@ def _crossing_pairs(percent: int) -> Callable[..., Pairs]:
             for i in at[component[at] != names[np.argmax(counts)]]:
                 low, high = np.minimum(shared[i], shared[at]), np.maximum(shared[i], shared[at])
                 fits = 100 * low >= percent * (n_rare[i] + n_rare[at] + high)
+                fits &= (lowest[i] != lowest[at]) | (value[i] == lowest[i])
                 other = at[fits & (component[at] != component[i]) & _alike(n, bits, i, at, percent)]
                 yield np.full(len(other), ids[i]), ids[other]
 
     return pairs
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _whole_sets(nodes: DataFrame, described: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The sketch and all shingles of the sets in ``nodes`` (id), from a new pass over the texts that may hold them."""
+    hashes = described.join(nodes, "id").groupBy("id").agg(F.min("text_hash").alias("text_hash")).select("text_hash")
+    shared = docs.sparkSession.sparkContext.broadcast(hash_filter(hashes))
+
+    def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, seen = shared.value, set()
+        for batch in batches:
+            held = may_hold(wanted, batch.column("text_hash").to_numpy())
+            for values in _each_text(batch.filter(pa.array(held)), size):
+                key = _set_id(values)
+                if key not in seen:
+                    seen.add(key)
+                    shingles = pa.array([signed(values)], pa.list_(pa.int64()))
+                    sketch = pa.array([signed(values[:SKETCH])], pa.list_(pa.int64()))
+                    yield pa.RecordBatch.from_arrays([pa.array([key]), sketch, shingles], names=["id", "sketch", "shingles"])
+
+    texts = docs.where(F.col("text").isNotNull()).select("text", F.xxhash64("text").alias("text_hash"))
+    found = texts.mapInArrow(collect, "id long, sketch array<long>, shingles array<long>")
+    return materialize(found.join(nodes, "id").dropDuplicates(["id"]))
+
+
+def _confirmed(pairs: DataFrame, described: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``pairs`` whose whole sets are similar enough, after an estimate from the sketch of their union."""
+    sets = _whole_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), described, docs, size)
 
-    def ends(table: DataFrame, column: str, pairs: DataFrame) -> DataFrame:
+    def with_ends(pairs: DataFrame, column: str) -> DataFrame:
         for end in ("a", "b"):
-            side = table.select(F.col("id").alias(end), F.col(column).alias(f"{column}_{end}"))
-            pairs = pairs.join(side, end)
+            pairs = pairs.join(sets.select(F.col("id").alias(end), F.col(column).alias(f"{column}_{end}")), end)
         return pairs
 
     lowest = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     common = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), lowest))
     share = percent / 100
     margin = 5 * (share * (1 - share) / SKETCH) ** 0.5
-    likely = ends(sets, "sketch", pairs).where(common >= (share - margin) * F.size(lowest)).select("a", "b")
-    likely = materialize(likely)
-
-    def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for values in _each_text(batch, size):
-                digest = hashlib.blake2b(values.tobytes(), digest_size=16).digest()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([digest], pa.binary()), pa.array([signed(values)], pa.list_(pa.int64()))],
-                    names=["digest", "shingles"],
-                )
-
-    nodes = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    needed = sets.join(nodes, "id").select("id", "digest", "text_hash")
-    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).join(
-        needed.select("text_hash").distinct(), "text_hash", "left_semi"
-    )
-    whole = texts.dropDuplicates(["text_hash"]).select("text").mapInArrow(collect, "digest binary, shingles array<long>")
-    whole = materialize(needed.join(whole, "digest").select("id", "shingles").dropDuplicates(["id"]))
+    likely = with_ends(pairs, "sketch").where(common >= (share - margin) * F.size(lowest)).select("a", "b")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     either = F.size("shingles_a") + F.size("shingles_b") - both
-    return ends(whole, "shingles", likely).where(100 * both >= percent * either).select("a", "b")
+    return with_ends(likely, "shingles").where(100 * both >= percent * either).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -247,27 +272,22 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     described = materialize(_described(docs, size, percent, frequent_shingles(docs, size)))
-    described = described.withColumn("row", F.monotonically_increasing_id())
-    classes = materialize(described.where(F.col("n") > 0).groupBy("digest").agg(F.min("row").alias("id")))
-    sets = described.join(classes.select("id"), F.col("row") == F.col("id")).drop("row", "doc_id")
-
-    rare = sets.select(F.explode("retained").alias("value"), "id", "n", "bits")
-    frequent = materialize(sets.select(F.explode("frequent").alias("value"), "id", "n", "bits", "n_rare"))
-    pairs = _paired(rare, _all_pairs(percent)).unionByName(_paired(frequent, _central_pairs)).distinct()
-    links = materialize(_confirmed(materialize(pairs), sets, docs, size, percent))
-    found = materialize(linked_components(links))
+    rare = described.select(F.explode("retained").alias("value"), "id", "n", "bits")
+    lowest = F.try_element_at("frequent", F.lit(1)).alias("lowest")
+    frequent = described.select(F.explode("frequent").alias("value"), "id", "n", "bits", "n_rare", lowest)
+    pairs = _paired(rare, _all_pairs(percent)).unionByName(_paired(frequent.drop("lowest"), _central_pairs)).distinct()
+    links = materialize(_confirmed(materialize(pairs), described, docs, size, percent))
+    found = linked_components(links)
 
     named = frequent.join(found.withColumnRenamed("node", "id"), "id", "left")
-    named = named.select("value", "id", "n", "bits", "n_rare", F.coalesce("component", "id").alias("component"))
-    more = materialize(_confirmed(materialize(_paired(named, _crossing_pairs(percent))), sets, docs, size, percent))
-    if not more.isEmpty():
-        found = materialize(linked_components(links.unionByName(more)))
-
-    grouped = classes.join(found.withColumnRenamed("node", "id"), "id", "left")
-    component = grouped.select("digest", F.coalesce("component", "id").alias("component"))
-    return described.select("doc_id", "text_hash", F.col("n").alias("n_shingles"), "digest").join(
-        component, "digest", "left"
-    ).drop("digest")
+    named = named.select("value", "id", "n", "bits", "n_rare", "lowest", F.coalesce("component", "id").alias("component"))
+    crossing = materialize(_paired(named, _crossing_pairs(percent)))
+    if not crossing.isEmpty():
+        more = _confirmed(crossing, described, docs, size, percent)
+        found = linked_components(links.unionByName(more))
+    own = F.when(F.col("n") > 0, F.coalesce("component", "id")).alias("component")
+    rows = described.select("doc_id", "text_hash", F.col("n").alias("n_shingles"), "n", "id")
+    return rows.join(found.withColumnRenamed("node", "id"), "id", "left").select("doc_id", "text_hash", "n_shingles", own)
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
