@@ -16,6 +16,12 @@ def mean(column: str | Column) -> Column:
     return F.try_divide(F.sum(c).cast("double"), F.count(c))
 
 
+def varies(value: Column, other: Column) -> Column:
+    """Whether ``value`` takes two different values over the rows that have both; exact, unlike a sum of squares."""
+    paired = F.when(other.isNotNull(), value)
+    return F.coalesce(F.min(paired) < F.max(paired), F.lit(False))
+
+
 def pearson(x: str | Column, y: str | Column) -> Column:
     """Pearson coefficient over pairs with both values present.
 
@@ -24,7 +30,5 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     """
     xc = (F.col(x) if isinstance(x, str) else x).cast("double")
     yc = (F.col(y) if isinstance(y, str) else y).cast("double")
-    sxy = F.regr_sxy(yc, xc)
-    sxx = F.regr_sxx(yc, xc)
-    syy = F.regr_syy(yc, xc)
-    return F.when((sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy)))
+    squares = F.sqrt(F.regr_sxx(yc, xc) * F.regr_syy(yc, xc))
+    return F.when(varies(xc, yc) & varies(yc, xc), F.try_divide(F.regr_sxy(yc, xc), squares))

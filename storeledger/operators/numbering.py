@@ -20,15 +20,6 @@ from storeledger.session import checkpoint_dir
 _PART = "__nr_part"
 _POS = "__nr_pos"
 
-# Inputs with at most this many rows are numbered by one window in one task;
-# the count that proves the bound reads data that is already materialised.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def is_small(df: DataFrame, limit: int = SINGLE_TASK_ROWS) -> bool:
-    """Whether ``df`` has at most ``limit`` rows (counts at most limit + 1 of them)."""
-    return df.limit(limit + 1).count() <= limit
-
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name`` = 1..n following ``order``.
@@ -70,14 +61,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def rank_table(df: DataFrame, order: Sequence[Column], values: Sequence[str], name: str) -> DataFrame:
-    """Distinct ``values`` of ``df`` with their dense rank in ``order``.
-
-    Few distinct values are ranked by one window; many by :func:`number_rows`.
-    """
-    distinct_values = df.select(*values).distinct()
-    if is_small(distinct_values):
-        return distinct_values.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return number_rows(distinct_values, order, name)
+    """Distinct ``values`` of ``df`` with their dense rank in ``order``."""
+    return number_rows(df.select(*values).distinct(), order, name)
 
 
 def attach_ranks(df: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str], str]]) -> DataFrame:
@@ -125,28 +110,14 @@ COPY_CHUNK = 1 << 20
 def explode_copies(df: DataFrame, copies: str, out: str, spread: Sequence[str]) -> DataFrame:
     """Turn each row with ``copies`` = c into c rows numbered 0..c-1 in ``out``.
 
-    Rows with more than :data:`COPY_CHUNK` copies are first split into chunks
-    that are spread over tasks by ``spread`` and the chunk number, so one
-    heavily repeated row never expands inside a single task.
+    Copies come in chunks that are spread over tasks by ``spread`` and the chunk
+    number, so one heavily repeated row never expands inside a single task.
     """
     c = F.col(copies).cast("bigint")
-    small = df.where(c <= COPY_CHUNK).select(
-        "*", F.explode(F.sequence(F.lit(0).cast("bigint"), c - 1)).alias(out)
-    )
     chunk = F.lit(COPY_CHUNK).cast("bigint")
-    big = (
-        df.where(c > COPY_CHUNK)
-        .select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((c - 1) / chunk).cast("bigint"))).alias("__chunk"))
-        .repartition(*spread, "__chunk")
-        .select(
-            "*",
-            F.explode(
-                F.sequence(F.col("__chunk") * chunk, F.least(c, (F.col("__chunk") + 1) * chunk) - 1)
-            ).alias(out),
-        )
-        .drop("__chunk")
-    )
-    return small.unionByName(big)
+    chunks = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((c - 1) / chunk).cast("bigint"))).alias("__chunk")
+    each = F.explode(F.sequence(F.col("__chunk") * chunk, F.least(c, (F.col("__chunk") + 1) * chunk) - 1)).alias(out)
+    return df.select("*", chunks).repartition(*spread, "__chunk").select("*", each).drop("__chunk")
 
 
 def number_sales(df: DataFrame, order_columns: Sequence[str], name: str) -> DataFrame:
@@ -155,13 +126,8 @@ def number_sales(df: DataFrame, order_columns: Sequence[str], name: str) -> Data
     ``df`` must consist of ``order_columns`` only, so that rows tied on the
     whole order are identical: they are counted once per distinct row (a
     map-side combined aggregate, safe for a hot group of copies), expanded
-    back with a copy number that breaks the tie, and numbered. An input of at
-    most :data:`SINGLE_TASK_ROWS` rows (proven by a count) is numbered by one
-    window instead.
+    back with a copy number that breaks the tie, and numbered.
     """
-    if is_small(df):
-        window = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_columns])
-        return df.withColumn(name, F.row_number().over(window).cast("bigint"))
     grouped = df.groupBy(*order_columns).agg(F.count(F.lit(1)).alias("__copies"))
     expanded = explode_copies(grouped, "__copies", "__copy", order_columns).drop("__copies")
     order = [F.col(c).asc_nulls_first() for c in order_columns] + [F.col("__copy").asc()]
@@ -174,12 +140,8 @@ def running_sum(df: DataFrame, order: Sequence[Column], value: str, name: str) -
     ``order`` must be a total order. The rows are range-partitioned and
     checkpointed as in :func:`number_rows`; each partition's running sum starts
     from the total of the partitions before it. NULL values add nothing; the
-    running sum is NULL only while every value so far is NULL. An input of at
-    most :data:`SINGLE_TASK_ROWS` rows is summed by one window instead.
+    running sum is NULL only while every value so far is NULL.
     """
-    if is_small(df):
-        through = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(name, F.sum(value).over(through))
     checkpoint_dir(df.sparkSession)
     tagged = (
         df.orderBy(*order)

@@ -8,10 +8,10 @@ any dimension join, so joins see per-key totals rather than sale rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storeledger.functions.measures import mean
+from storeledger.functions.measures import mean, varies
 from storeledger.operators.numbering import materialize, running_sum
 from storeledger.operators.relational import attach_scalar, scalars
 from storeledger.plans.inputs import LazyStar
@@ -253,18 +253,24 @@ def product_abc_analysis_from(fact: DataFrame) -> DataFrame:
     cumulative = running_sum(per_product, order, "revenue", "through")
     with_total = cumulative.withColumn("total", F.lit(total).cast("decimal(32,2)"))
     before = F.col("through") - F.col("revenue")
-    positive = F.col("total") > 0
+    has_total = F.col("total") != 0
+
+    def below(share: float) -> Column:
+        """Whether the cumulative share before the product is less than ``share``; a negative total turns the sides."""
+        bound = F.col("total") * F.lit(share).cast("decimal(3,2)")
+        return F.when(F.col("total") > 0, before < bound).otherwise(before > bound)
+
     abc = (
-        F.when(~positive, F.lit("C"))
-        .when(before < F.col("total") * F.lit(0.8).cast("decimal(3,2)"), F.lit("A"))
-        .when(before < F.col("total") * F.lit(0.95).cast("decimal(3,2)"), F.lit("B"))
+        F.when(~has_total, F.lit("C"))
+        .when(below(0.8), F.lit("A"))
+        .when(below(0.95), F.lit("B"))
         .otherwise(F.lit("C"))
     )
     return with_total.select(
         "product_key",
         F.col("revenue").cast("double").alias("revenue"),
-        F.when(positive, F.col("revenue").cast("double") / F.col("total").cast("double")).alias("revenue_share"),
-        F.when(positive, F.col("through").cast("double") / F.col("total").cast("double")).alias("cumulative_share"),
+        F.when(has_total, F.col("revenue").cast("double") / F.col("total").cast("double")).alias("revenue_share"),
+        F.when(has_total, F.col("through").cast("double") / F.col("total").cast("double")).alias("cumulative_share"),
         abc.alias("abc_class"),
     )
 
@@ -316,14 +322,16 @@ def rating_sales_regression_from(fact: DataFrame, dim_products: DataFrame) -> Da
         F.regr_sxy(y, x).alias("sxy"),
         F.regr_avgx(y, x).alias("avgx"),
         F.regr_avgy(y, x).alias("avgy"),
+        varies(x, y).alias("x_varies"),
+        varies(y, x).alias("y_varies"),
     )
-    fit = (F.col("n") >= 2) & (F.col("sxx") > 0)
+    fit = (F.col("n") >= 2) & F.col("x_varies")
     slope = F.col("sxy") / F.col("sxx")
     return moments.select(
         F.col("n").cast("bigint").alias("n"),
         F.when(fit, slope).alias("slope"),
         F.when(fit, F.col("avgy") - slope * F.col("avgx")).alias("intercept"),
-        F.when(fit & (F.col("syy") > 0), F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy"))).alias("r_squared"),
+        F.when(fit & F.col("y_varies"), F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy"))).alias("r_squared"),
     )
 
 

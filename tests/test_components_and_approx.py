@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from storeledger.operators.components import connected_components
+from storeledger.operators.components import connected_components, linked_components
 from storeledger.plans import approximate, customers, sales_analytics
 from storeledger.plans.inputs import LazyStar
 
@@ -98,3 +98,9 @@ def test_segments_and_forecast_shapes(spark, data_dir):
     assert all(r.forecast_revenue is not None for r in forecast)
     months = [(r.year, r.month) for r in forecast]
     assert months == sorted(months) and len(set(months)) == len(months)
+
+
+def test_chain_of_many_links_is_one_component(spark):
+    links = spark.range(1, 500).selectExpr("id as a", "id - 1 as b")
+    found = linked_components(links).collect()
+    assert len(found) == 500 and {r.component for r in found} == {0}

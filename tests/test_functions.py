@@ -70,3 +70,12 @@ def test_mean_skips_nulls(spark):
     assert df.agg(mean("v").alias("m")).collect()[0].m == 3.0
     empty = spark.createDataFrame([(None,)], "v decimal(12,2)")
     assert empty.agg(mean("v").alias("m")).collect()[0].m is None
+
+
+def test_constant_values_have_no_correlation(spark):
+    from pyspark.sql import functions as F
+
+    from storeledger.functions.measures import pearson
+
+    rows = spark.range(0, 1000, 1, 7).select(F.lit(3.7).alias("x"), F.col("id").cast("double").alias("y"))
+    assert rows.agg(pearson("x", "y"), pearson("y", "x")).first() == (None, None)

@@ -2,7 +2,6 @@
 
 import pytest
 
-from storeledger.operators import numbering
 from storeledger.plans import questions, sales_analytics, star
 from storeledger.plans.inputs import LazyStar
 
@@ -26,8 +25,7 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "sale_date" in scan and "sale_total_price" in scan and "product_description" not in scan
 
 
-def test_distributed_fact_numbering_has_no_single_partition_sort(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(numbering, "SINGLE_TASK_ROWS", 0)
+def test_distributed_fact_numbering_has_no_single_partition_sort(spark, data_dir):
     fact = star.fact_sales(LazyStar(spark, f"{data_dir}/sf0.001").keyed)
     plan = executed(fact)
     # The only single-partition exchange allowed is the per-partition offsets table (one row per partition).
