@@ -22,12 +22,13 @@ from storeledger.schemas import WIDE_COLUMNS, WIDE_NAMES
 from storeledger.sources.tables import spread
 
 # A record: quoted stretches (which may hold line breaks) or other characters, up to a line end.
-RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)*+)(?:\r?\n|$)'
+# A return without a line feed belongs to its field. A quote that is never closed takes the rest of the file.
+RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+(?:"|\z)|[^"\r\n]++|\r(?!\n))*+)(?:\r?\n|\z)'
 # A field: a comma, then a quoted value or an unquoted run without commas. Records are
 # matched with one comma put in front, so every match is non-empty and none is skipped.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
-INTEGER_TEXT = r"^-?[0-9]+$"
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|(?!")[^,]*+)'
+INTEGER_TEXT = r"^-?[0-9]+\z"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 BYTE_ORDER_MARK = "\ufeff"
 # Files named in a load error message.
 ERROR_FILES_NAMED = 20

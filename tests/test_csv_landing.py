@@ -149,6 +149,33 @@ def test_bad_records_are_quarantined_with_a_reason(spark, record, reason):
     assert len(rows) == 1 and rows[0].record_number == 2 and rows[0].reason.startswith(reason)
 
 
+def test_return_within_an_unquoted_field_stays_in_it(spark):
+    content = HEADER + "\r\n" + _record(id="1", customer_first_name="A\rB") + "\r\n" + _record(id="2") + "\r\n"
+    good, bad = csv_files.land_files(_files(spark, [("in/r.csv", content)]))
+    assert bad.count() == 0
+    assert {(r.id, r.customer_first_name) for r in good.collect()} >= {(1, "A\rB")} and good.count() == 2
+
+
+def test_unclosed_quote_is_quarantined_with_its_whole_text(spark):
+    # Made-up damage: the quote before the name is never closed.
+    record = _record(id="2", customer_first_name='"Ann')
+    last = _record(id="3", supplier_country='"Peru')
+    files = [("in/q.csv", f"{HEADER}\n{_record(id='1')}\n{record}\nmore\n"), ("in/l.csv", f"{HEADER}\n{last}")]
+    good, bad = csv_files.land_files(_files(spark, files))
+    assert [r.id for r in good.collect()] == [1]
+    found = {(r.source_path, r.record_number, r.record, r.reason) for r in bad.collect()}
+    assert found == {
+        ("in/q.csv", 2, f"{record}\nmore\n", "malformed quoting"),
+        ("in/l.csv", 1, last, "malformed quoting"),
+    }
+
+
+def test_number_with_a_line_break_is_no_number(spark):
+    rows = [_record(id='"12\n"'), _record(id="1", product_price='"1.50\n"')]
+    good, bad = csv_files.land_files(_files(spark, [("in/n.csv", "\n".join([HEADER, *rows, ""]))]))
+    assert good.count() == 0 and bad.count() == 2
+
+
 def test_header_only_part_files_and_counts(spark):
     files = _files(
         spark,
