@@ -343,6 +343,8 @@ def rating_sales_regression(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------- forecast
 
 FORECAST_MONTHS = 6
+# A month with a smaller share of the median month's orders holds misdated sales and isn't history.
+LEAST_SHARE_OF_MEDIAN = 0.1
 
 
 def monthly_revenue_forecast_from(fact: DataFrame, horizon: int = FORECAST_MONTHS) -> DataFrame:
@@ -351,10 +353,21 @@ def monthly_revenue_forecast_from(fact: DataFrame, horizon: int = FORECAST_MONTH
     The trend is the least-squares line of revenue on the month index; each
     calendar month's effect is the mean residual of that month over the
     history (0 when the month never occurred). Works on the monthly series,
-    one row per month with sales.
+    one row per month with sales. Months with less than a tenth of the median
+    month's orders are left out: a few sales with a placeholder date decades
+    away would tilt the whole line.
     """
-    months = monthly_totals(fact).select(
-        "year", "month", (F.col("year") * 12 + F.col("month") - 1).alias("t"), F.col("revenue").cast("double").alias("y")
+    totals = monthly_totals(fact)
+    typical = totals.agg(F.median("orders").alias("median_orders"))
+    months = (
+        attach_scalar(totals, typical)
+        .where(F.col("orders") >= LEAST_SHARE_OF_MEDIAN * F.col("median_orders"))
+        .select(
+            "year",
+            "month",
+            (F.col("year") * 12 + F.col("month") - 1).alias("t"),
+            F.col("revenue").cast("double").alias("y"),
+        )
     )
     trend = months.agg(
         F.regr_slope("y", "t").alias("slope"),

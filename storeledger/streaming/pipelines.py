@@ -40,22 +40,15 @@ def _run(stream_writer, checkpoint: str) -> None:
 # ---------------------------------------------------------------- monthly
 
 
-def monthly_revenue_stream(
-    spark: SparkSession, source: str, out: str, checkpoint: str, files: str = "*.parquet"
-) -> DataFrame:
+def monthly_revenue_stream(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     """Monthly revenue, units and orders kept up to date as wide-table files arrive.
 
-    ``source`` is a folder; ``files`` selects the table's files in it. A
+    ``source`` is a folder of Parquet files, or a pattern for folders and files. A
     streaming aggregate in complete mode: its state (one row per month)
     lives in the checkpoint, so a restart continues the counts without
     counting a row twice. Returns the latest committed result.
     """
-    rows = (
-        spark.readStream.schema(WIDE_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", files)
-        .parquet(source)
-    )
+    rows = spark.readStream.schema(WIDE_SCHEMA).parquet(source)
     dated = rows.where(F.col("sale_date").isNotNull())
     months = dated.groupBy(
         F.year("sale_date").cast("int").alias("year"), F.month("sale_date").cast("int").alias("month")
@@ -177,6 +170,8 @@ def daily_result(sink: EpochSink) -> DataFrame:
 
 def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly totals streamed from the landed wide table of ``folder``."""
+    # A stream takes a plain path for a folder. As a pattern, it may name a single file as well.
+    table = f"{folder.rstrip('/')}/{{sales_wide}}.parquet"
     return monthly_revenue_stream(
-        spark, folder, scratch_path(spark, "monthly"), scratch_path(spark, "monthly-checkpoint"), "sales_wide.parquet"
+        spark, table, scratch_path(spark, "monthly"), scratch_path(spark, "monthly-checkpoint")
     )
