@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ WINDOW = 35
 ANCHOR = 16
 #: Windows that start in one reference block.
 BLOCK = 128
+#: Pairs of blocks that a task parses at once.
+PARSED_PAIRS = 1024
 
 
 def window_anchors(words: np.ndarray) -> np.ndarray:
@@ -85,39 +88,43 @@ def _new_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[Slice]:
             at += len(texts)
 
 
-def _anchors(texts: DataFrame) -> DataFrame:
-    """The anchors of each block, and whether a window with that anchor occurs twice in the block."""
+def _anchors(texts: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The anchors of each block, the windows ``low`` to ``high`` that each is for, and whether such a window occurs twice there.
+
+    With ``wanted``, most anchors that aren't in its only column are left out.
+    """
+    shared = None if wanted is None else texts.sparkSession.sparkContext.broadcast(hash_filter(wanted))
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _new_slices(batches):
-            anchors, hashes = window_anchors(part.words), runs(part.words, WINDOW)
             group = np.repeat(np.arange(len(part.block)), part.windows)
-            first = np.repeat(part.start - np.cumsum(part.windows) + part.windows, part.windows)
-            window = first + np.arange(len(group))
-            own = mix(hashes[window] + group.astype(np.uint64))
-            order = np.argsort(own)
-            same = own[order][1:] == own[order][:-1]
-            twice = np.zeros(len(own), bool)
-            twice[order[1:][same]] = twice[order[:-1][same]] = True
-            anchors = anchors[window]
+            before = np.cumsum(part.windows) - part.windows
+            inside = np.arange(len(group)) - before[group]
+            window = part.start[group] + inside
+            twice = _recurring(_keyed(runs(part.words, WINDOW)[window], group))
+            anchors = window_anchors(part.words)[window]
             change = np.ones(len(group), bool)
             change[1:] = (anchors[1:] != anchors[:-1]) | (group[1:] != group[:-1]) | (twice[1:] != twice[:-1])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(signed(anchors[change])),
-                    pa.array(part.block[group[change]]),
-                    pa.array(part.hash[group[change]]),
-                    pa.array(twice[change]),
-                ],
-                names=["anchor", "block", "text_hash", "twice"],
-            )
-
-    return texts.mapInArrow(find, "anchor long, block long, text_hash long, twice boolean")
-
-
-def _needed_blocks(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The word hashes of the blocks in ``pairs``, from a new pass over the texts."""
-    blocks = materialize(pairs.select(F.explode(F.array("block", "reference")).alias("block")).distinct())
+            first = np.flatnonzero(change)
+            last = np.append(first[1:], len(group))[: len(first)] - 1
+            if shared is not None:
+                held = may_hold(shared.value, signed(anchors[first]))
+                first, last = first[held], last[held]
+            columns = {
+                "anchor": signed(anchors[first]),
+                "block": part.block[group[first]],
+                "text_hash": part.hash[group[first]],
+                "low": inside[first].astype(np.int32),
+                "high": inside[last].astype(np.int32),
+                "twice": twice[first],
+            }
+            yield pa.RecordBatch.from_pydict({name: pa.array(c) for name, c in columns.items()})
+
+    return texts.mapInArrow(find, "anchor long, block long, text_hash long, low int, high int, twice boolean")
+
+
+def _block_words(texts: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The word hashes of the blocks in the only column of ``blocks``, and of some others, from a new pass over the texts."""
     shared = texts.sparkSession.sparkContext.broadcast(hash_filter(blocks))
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,99 +133,139 @@ def _needed_blocks(texts: DataFrame, pairs: DataFrame) -> DataFrame:
             starts, ends = part.start[held], part.start[held] + part.windows[held] + WINDOW - 1
             words = part.words.astype(np.uint32)
             found = [words[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-            arrays = [pa.array(part.block[held]), pa.array(part.hash[held]), pa.array(part.number[held], pa.int32())]
+            arrays = [pa.array(part.block[held]), pa.array(part.hash[held]), pa.array(part.number[held] * BLOCK, pa.int32())]
             yield pa.RecordBatch.from_arrays(
-                [*arrays, pa.array(found, pa.binary())], names=["block", "text_hash", "number", "words"]
+                [*arrays, pa.array(found, pa.binary())], names=["block", "text_hash", "start", "words"]
             )
 
-    found = texts.mapInArrow(collect, "block long, text_hash long, number int, words binary")
-    return materialize(found.join(blocks, "block").dropDuplicates(["block"]))
+    found = texts.mapInArrow(collect, "block long, text_hash long, start int, words binary")
+    return found.dropDuplicates(["block"])
+
+
+def _keyed(hashes: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Hashes that are equal only within a group."""
+    return mix(hashes + mix(group.astype(np.uint64)))
+
+
+def _recurring(keys: np.ndarray) -> np.ndarray:
+    """Which keys occur more than once."""
+    order = np.argsort(keys)
+    same = keys[order][1:] == keys[order][:-1]
+    found = np.zeros(len(keys), bool)
+    found[order[1:][same]] = found[order[:-1][same]] = True
+    return found
 
 
-def _spans(covered: np.ndarray) -> list[tuple[int, int]]:
-    """(first word, end) of the words under runs of windows that are marked in ``covered``."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], covered.astype(np.int8), [0]])))
-    return [(int(a), int(b) + WINDOW - 1) for a, b in zip(edges[0::2], edges[1::2], strict=True)]
+class Windows:
+    """All windows of a column of word hashes: the row and place of each, and its hash."""
 
+    def __init__(self, column: pa.Array):
+        words = np.frombuffer(b"".join(column.to_pylist()), np.uint32).astype(np.uint64)
+        lengths = pc.binary_length(column).to_numpy() // 4
+        counts = np.maximum(lengths - WINDOW + 1, 0)
+        self.row = np.repeat(np.arange(len(column)), counts)
+        self.place = np.arange(len(self.row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        self.hash = runs(words, WINDOW)[(np.cumsum(lengths) - lengths)[self.row] + self.place]
+        self.key = _keyed(self.hash, self.row)
 
-def parse(words: np.ndarray, reference: np.ndarray, same: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Which windows of a block lie inside its factors from the reference, and which of the reference's those factors cover.
+    def spans(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(row, first word, end) of the words under runs of marked windows."""
+        at = np.flatnonzero(marked)
+        new = np.ones(len(at) + 1, bool)
+        new[1:-1] = (np.diff(at) > 1) | (np.diff(self.row[at]) > 0)
+        first, last = at[new[:-1]], at[new[1:]]
+        return self.row[first], self.place[first], self.place[last] + WINDOW
+
+
+def factors(own: Windows, source: Windows, same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows lie inside the factors of each row from its reference, and which of the reference's those factors cover.
 
     Taking the longest factor at each word and going on behind it gives the same
     long factors as joining consecutive windows with consecutive places.
-    With ``same``, a block is parsed against itself, and a window isn't its own source.
+    In rows marked ``same``, a block is parsed against itself, and a window isn't its own source.
     """
-    own, others = runs(words, WINDOW), runs(reference, WINDOW)
-    if same:
-        _, place, counts = np.unique(own, return_inverse=True, return_counts=True)
-        repeated = counts[place] > 1
-        return repeated, repeated
-    return np.isin(own, others), np.isin(others, own)
-
+    itself = same[own.row]
+    found = np.where(itself, _recurring(own.key), np.isin(own.key, source.key))
+    return found, np.isin(source.key, own.key[~itself])
+
+
+def _parsed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Spans of words in the factors of each pair, and windows across their boundaries with a hash."""
+    own = _block_words(texts, pairs.select("block"))
+    source = _block_words(texts, pairs.select("reference")).select(
+        F.col("block").alias("reference"),
+        F.col("text_hash").alias("source_hash"),
+        F.col("start").alias("source_start"),
+        F.col("words").alias("source"),
+    )
+    # Only the words around shared anchors travel to the reference.
+    around = F.substring("words", 4 * F.col("low") + 1, 4 * (F.col("high") - F.col("low") + WINDOW))
+    joined = (
+        pairs.join(own, "block")
+        .select(
+            "reference",
+            (F.col("block") == F.col("reference")).alias("same"),
+            "text_hash",
+            (F.col("start") + F.col("low")).alias("start"),
+            around.alias("words"),
+        )
+        .join(source, "reference")
+        .drop("reference")
+    )
 
-def _parsed(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Spans of words in the factors of each pair, and windows across their boundaries with a hash instead."""
-    own = blocks.select("block", "words")
-    source = blocks.select(F.col("block").alias("reference"), F.col("words").alias("source"))
-    joined = pairs.join(own, "block").join(source, "reference").select("block", "reference", "anchors", "words", "source")
+    def spans(hashes: np.ndarray, starts: np.ndarray, found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        row, first, end = found
+        rows = np.stack([hashes[row], starts[row] + first, starts[row] + end])
+        rows = np.unique(rows, axis=1) if len(row) else rows
+        arrays = [pa.array(rows[0]), *[pa.array(r.astype(np.int32)) for r in rows[1:]], pa.nulls(rows.shape[1], pa.int64())]
+        return pa.RecordBatch.from_arrays(arrays, names=["text_hash", "first", "end", "hash"])
 
     def factor(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            columns = [batch.column(i).to_pylist() for i in (0, 1, 3, 4)]
-            for i, (block, reference, words, source) in enumerate(zip(*columns, strict=True)):
-                words, source = (np.frombuffer(x, np.uint32).astype(np.uint64) for x in (words, source))
-                found, used = parse(words, source, block == reference)
-                rows += [(block, a, b, None, None) for a, b in _spans(found)]
-                if block == reference:
-                    continue
-                rows += [(reference, a, b, None, None) for a, b in _spans(used)]
-                anchors = window_anchors(words)
-                shared = batch.column(2)[i].values.to_numpy().view(np.uint64)
-                open_ends = np.flatnonzero(~found & np.isin(anchors, shared))
-                hashes = signed(runs(words, WINDOW)[open_ends]).tolist()
-                starts, keys = open_ends.tolist(), signed(anchors[open_ends]).tolist()
-                rows += [(block, s, s + WINDOW, h, k) for s, h, k in zip(starts, hashes, keys, strict=True)]
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["block", "first", "end", "hash", "anchor"]
-            )
-
-    return joined.mapInArrow(factor, "block long, first int, end int, hash long, anchor long")
+        for whole in batches:
+            for at in range(0, whole.num_rows, PARSED_PAIRS):
+                batch = whole.slice(at, PARSED_PAIRS)
+                same = batch.column("same").to_numpy(zero_copy_only=False)
+                hashes, starts = batch.column("text_hash").to_numpy(), batch.column("start").to_numpy()
+                own, source = Windows(batch.column("words")), Windows(batch.column("source"))
+                found, used = factors(own, source, same)
+                yield spans(hashes, starts, own.spans(found))
+                yield spans(
+                    batch.column("source_hash").to_numpy(), batch.column("source_start").to_numpy(), source.spans(used)
+                )
+                across = np.flatnonzero(~found & ~same[own.row])
+                first = (starts[own.row[across]] + own.place[across]).astype(np.int32)
+                arrays = [hashes[own.row[across]], first, first + np.int32(WINDOW), signed(own.hash[across])]
+                yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names=["text_hash", "first", "end", "hash"])
+
+    return joined.mapInArrow(factor, "text_hash long, first int, end int, hash long")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans (``first``, ``end``) of repeated words for each ``text_hash``; overlapping ones aren't joined."""
     texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_hash"), "text")
-    anchors = _anchors(texts)
     # Texts that share a passage agree on the text that it is copied from, so a block has few references.
-    index = anchors.groupBy("anchor").agg(
+    index = _anchors(texts).groupBy("anchor").agg(
         F.min_by("block", "text_hash").alias("reference"),
         (F.min("block") != F.max("block")).alias("shared"),
         F.max("twice").alias("repeats"),
     )
-    index = index.where(F.col("shared") | F.col("repeats")).select("anchor", "reference")
+    index = materialize(index.where(F.col("shared") | F.col("repeats")).select("anchor", "reference"))
     pairs = (
-        anchors.drop("text_hash")
+        _anchors(texts, index.select("anchor"))
         .join(index, "anchor")
         .where((F.col("block") != F.col("reference")) | F.col("twice"))
         .groupBy("block", "reference")
-        .agg(F.collect_set("anchor").alias("anchors"))
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
     )
-    pairs = materialize(pairs)
-    blocks = _needed_blocks(texts, pairs)
-    parsed = materialize(_parsed(pairs, blocks).distinct())
-    factors = parsed.where(F.col("hash").isNull()).select("block", "first", "end")
-    boundary = parsed.where(F.col("hash").isNotNull())
-    twice = boundary.groupBy("hash", "anchor").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    across = boundary.join(twice, ["hash", "anchor"]).select("block", "first", "end")
-    shift = F.col("number") * BLOCK
-    found = factors.unionByName(across).join(blocks.select("block", "text_hash", "number"), "block")
-    spans = found.select("text_hash", (F.col("first") + shift).alias("first"), (F.col("end") + shift).alias("end"))
+    parsed = materialize(_parsed(texts, materialize(pairs)))
+    inside = parsed.where(F.col("hash").isNull()).drop("hash")
+    # A window can come from several pairs, so places are compared, not counted.
+    boundary, place = parsed.where(F.col("hash").isNotNull()), F.xxhash64("text_hash", "first")
+    twice = boundary.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where(F.col("a") != F.col("b"))
+    across = boundary.join(twice.select("hash"), "hash").drop("hash")
     copies = texts.select("text_hash").groupBy("text_hash").count().where(F.col("count") > 1)
     whole = copies.select("text_hash", F.lit(0).alias("first"), F.lit((1 << 31) - 1).alias("end"))
-    return spans.unionByName(whole)
+    return inside.unionByName(across).unionByName(whole)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
