@@ -20,6 +20,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ ANCHOR = 16
 BLOCK = 128
 #: Pairs of blocks that a task parses at once.
 PARSED_PAIRS = 1024
+#: Bits of the filter for shared anchors. More anchors than that let more words travel than needed, never fewer.
+ANCHOR_BITS = 1 << 26
 
 
 def window_anchors(words: np.ndarray) -> np.ndarray:
@@ -69,8 +72,14 @@ class Slice:
         self.start = words.first[:-1][self.text] + self.number * BLOCK
         self.windows = np.minimum(windows[self.text] - self.number * BLOCK, BLOCK)
         self.hash = hashes[self.text]
-        mixed = mix(self.hash.view(np.uint64) + self.number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        self.block = (mix(mixed) >> np.uint64(1)).view(np.int64)
+        # Blocks sort as their texts do, and two texts' blocks collide about as rarely as their hashes.
+        self.block = self.hash + self.number
+
+    def each_window(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The block of every window, its place there, and its place in ``words``."""
+        group = np.repeat(np.arange(len(self.block)), self.windows)
+        inside = np.arange(len(group)) - (np.cumsum(self.windows) - self.windows)[group]
+        return group, inside, self.start[group] + inside
 
 
 def _new_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[Slice]:
@@ -88,19 +97,15 @@ def _new_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[Slice]:
             at += len(texts)
 
 
-def _anchors(texts: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+def _anchors(texts: DataFrame, shared: Broadcast | None = None) -> DataFrame:
     """The anchors of each block, the windows ``low`` to ``high`` that each is for, and whether such a window occurs twice there.
 
-    With ``wanted``, most anchors that aren't in its only column are left out.
+    With ``shared``, anchors that this filter doesn't hold are left out.
     """
-    shared = None if wanted is None else texts.sparkSession.sparkContext.broadcast(hash_filter(wanted))
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _new_slices(batches):
-            group = np.repeat(np.arange(len(part.block)), part.windows)
-            before = np.cumsum(part.windows) - part.windows
-            inside = np.arange(len(group)) - before[group]
-            window = part.start[group] + inside
+            group, inside, window = part.each_window()
             twice = _recurring(_keyed(runs(part.words, WINDOW)[window], group))
             anchors = window_anchors(part.words)[window]
             change = np.ones(len(group), bool)
@@ -113,32 +118,41 @@ def _anchors(texts: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
             columns = {
                 "anchor": signed(anchors[first]),
                 "block": part.block[group[first]],
-                "text_hash": part.hash[group[first]],
                 "low": inside[first].astype(np.int32),
                 "high": inside[last].astype(np.int32),
                 "twice": twice[first],
             }
             yield pa.RecordBatch.from_pydict({name: pa.array(c) for name, c in columns.items()})
 
-    return texts.mapInArrow(find, "anchor long, block long, text_hash long, low int, high int, twice boolean")
+    return texts.mapInArrow(find, "anchor long, block long, low int, high int, twice boolean")
+
 
+def _block_words(texts: DataFrame, blocks: DataFrame, anchors: Broadcast) -> DataFrame:
+    """The word hashes around shared anchors in the blocks of ``blocks``' only column, and in some others.
 
-def _block_words(texts: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The word hashes of the blocks in the only column of ``blocks``, and of some others, from a new pass over the texts."""
+    They begin with the window ``skipped`` of the block, which is word ``start`` of the text.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(hash_filter(blocks))
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _new_slices(batches):
-            held = np.flatnonzero(may_hold(shared.value, part.block))
-            starts, ends = part.start[held], part.start[held] + part.windows[held] + WINDOW - 1
+            group, inside, window = part.each_window()
+            held = may_hold(shared.value, part.block)[group] & may_hold(anchors.value, signed(window_anchors(part.words)[window]))
+            at = np.flatnonzero(held)
+            block, first, counts = np.unique(group[at], return_index=True, return_counts=True)
+            starts, ends = window[at[first]], window[at[first + counts - 1]] + WINDOW
+            skipped = inside[at[first]]
             words = part.words.astype(np.uint32)
-            found = [words[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-            arrays = [pa.array(part.block[held]), pa.array(part.hash[held]), pa.array(part.number[held] * BLOCK, pa.int32())]
-            yield pa.RecordBatch.from_arrays(
-                [*arrays, pa.array(found, pa.binary())], names=["block", "text_hash", "start", "words"]
-            )
+            columns = {
+                "block": pa.array(part.block[block]),
+                "text_hash": pa.array(part.hash[block]),
+                "start": pa.array(part.number[block] * BLOCK + skipped, pa.int32()),
+                "skipped": pa.array(skipped, pa.int32()),
+                "words": pa.array([words[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], pa.binary()),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
-    found = texts.mapInArrow(collect, "block long, text_hash long, start int, words binary")
+    found = texts.mapInArrow(collect, "block long, text_hash long, start int, skipped int, words binary")
     return found.dropDuplicates(["block"])
 
 
@@ -189,24 +203,25 @@ def factors(own: Windows, source: Windows, same: np.ndarray) -> tuple[np.ndarray
     return found, np.isin(source.key, own.key[~itself])
 
 
-def _parsed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+def _parsed(texts: DataFrame, pairs: DataFrame, anchors: Broadcast) -> DataFrame:
     """Spans of words in the factors of each pair, and windows across their boundaries with a hash."""
-    own = _block_words(texts, pairs.select("block"))
-    source = _block_words(texts, pairs.select("reference")).select(
+    own = _block_words(texts, pairs.select("block"), anchors)
+    source = _block_words(texts, pairs.select("reference"), anchors).select(
         F.col("block").alias("reference"),
         F.col("text_hash").alias("source_hash"),
         F.col("start").alias("source_start"),
         F.col("words").alias("source"),
     )
-    # Only the words around shared anchors travel to the reference.
-    around = F.substring("words", 4 * F.col("low") + 1, 4 * (F.col("high") - F.col("low") + WINDOW))
+    # Only the words around the pair's anchors travel on to the reference.
+    before = F.col("low") - F.col("skipped")
+    around = F.substring("words", 4 * before + 1, 4 * (F.col("high") - F.col("low") + WINDOW))
     joined = (
         pairs.join(own, "block")
         .select(
             "reference",
             (F.col("block") == F.col("reference")).alias("same"),
             "text_hash",
-            (F.col("start") + F.col("low")).alias("start"),
+            (F.col("start") + before).alias("start"),
             around.alias("words"),
         )
         .join(source, "reference")
@@ -245,19 +260,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_hash"), "text")
     # Texts that share a passage agree on the text that it is copied from, so a block has few references.
     index = _anchors(texts).groupBy("anchor").agg(
-        F.min_by("block", "text_hash").alias("reference"),
+        F.min("block").alias("reference"),
         (F.min("block") != F.max("block")).alias("shared"),
         F.max("twice").alias("repeats"),
     )
     index = materialize(index.where(F.col("shared") | F.col("repeats")).select("anchor", "reference"))
+    shared = docs.sparkSession.sparkContext.broadcast(hash_filter(index.select("anchor"), ANCHOR_BITS))
     pairs = (
-        _anchors(texts, index.select("anchor"))
+        _anchors(texts, shared)
         .join(index, "anchor")
         .where((F.col("block") != F.col("reference")) | F.col("twice"))
         .groupBy("block", "reference")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"))
     )
-    parsed = materialize(_parsed(texts, materialize(pairs)))
+    parsed = materialize(_parsed(texts, materialize(pairs), shared))
     inside = parsed.where(F.col("hash").isNull()).drop("hash")
     # A window can come from several pairs, so places are compared, not counted.
     boundary, place = parsed.where(F.col("hash").isNotNull()), F.xxhash64("text_hash", "first")
