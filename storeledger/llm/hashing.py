@@ -44,11 +44,11 @@ def _power_table(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """base**i and base**-i modulo 2**64 for i below n or more."""
     held = _powers.get(base)
     if held is None or len(held[0]) < n:
-        size = max(n, _KEPT_POWERS)
+        size = 1 << n.bit_length()
         up, down = np.full(size, base, np.uint64), np.full(size, pow(base, -1, 1 << 64), np.uint64)
         up[0] = down[0] = 1
         held = (np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64))
-        if n <= _KEPT_POWERS:
+        if size <= _KEPT_POWERS:
             _powers[base] = held
     return held
 

@@ -130,7 +130,7 @@ def _anchors(texts: DataFrame, shared: Broadcast | None = None) -> DataFrame:
 def _block_words(texts: DataFrame, blocks: DataFrame, anchors: Broadcast) -> DataFrame:
     """The word hashes around shared anchors in the blocks of ``blocks``' only column, and in some others.
 
-    They begin with the window ``skipped`` of the block, which is word ``start`` of the text.
+    They begin ``skipped`` words into the block, which begins at word ``start`` of the text.
     """
     shared = texts.sparkSession.sparkContext.broadcast(hash_filter(blocks))
 
@@ -146,14 +146,14 @@ def _block_words(texts: DataFrame, blocks: DataFrame, anchors: Broadcast) -> Dat
             columns = {
                 "block": pa.array(part.block[block]),
                 "text_hash": pa.array(part.hash[block]),
-                "start": pa.array(part.number[block] * BLOCK + skipped, pa.int32()),
+                "start": pa.array(part.number[block] * BLOCK, pa.int32()),
                 "skipped": pa.array(skipped, pa.int32()),
                 "words": pa.array([words[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], pa.binary()),
             }
             yield pa.RecordBatch.from_pydict(columns)
 
     found = texts.mapInArrow(collect, "block long, text_hash long, start int, skipped int, words binary")
-    return found.dropDuplicates(["block"])
+    return found.repartition("block").dropDuplicates(["block"])
 
 
 def _keyed(hashes: np.ndarray, group: np.ndarray) -> np.ndarray:
@@ -205,23 +205,23 @@ def factors(own: Windows, source: Windows, same: np.ndarray) -> tuple[np.ndarray
 
 def _parsed(texts: DataFrame, pairs: DataFrame, anchors: Broadcast) -> DataFrame:
     """Spans of words in the factors of each pair, and windows across their boundaries with a hash."""
-    own = _block_words(texts, pairs.select("block"), anchors)
-    source = _block_words(texts, pairs.select("reference"), anchors).select(
+    # Both joins read all columns of one shuffle, so Spark writes it once.
+    blocks = _block_words(texts, pairs.select(F.explode(F.array("block", "reference"))), anchors)
+    source = blocks.select(
         F.col("block").alias("reference"),
         F.col("text_hash").alias("source_hash"),
-        F.col("start").alias("source_start"),
+        (F.col("start") + F.col("skipped")).alias("source_start"),
         F.col("words").alias("source"),
     )
     # Only the words around the pair's anchors travel on to the reference.
-    before = F.col("low") - F.col("skipped")
-    around = F.substring("words", 4 * before + 1, 4 * (F.col("high") - F.col("low") + WINDOW))
+    around = F.substring("words", 4 * (F.col("low") - F.col("skipped")) + 1, 4 * (F.col("high") - F.col("low") + WINDOW))
     joined = (
-        pairs.join(own, "block")
+        pairs.join(blocks, "block")
         .select(
             "reference",
             (F.col("block") == F.col("reference")).alias("same"),
             "text_hash",
-            (F.col("start") + before).alias("start"),
+            (F.col("start") + F.col("low")).alias("start"),
             around.alias("words"),
         )
         .join(source, "reference")
