@@ -15,9 +15,9 @@ def hash_filter(hashes: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
     name = hashes.columns[0]
     word = F.floor(F.pmod(F.col(name), F.lit(bits)) / 64).cast("int").alias("word")
     bit = F.expr(f"shiftleft(1L, cast(pmod({name}, 64) as int))")
-    words = hashes.where(F.col(name).isNotNull()).groupBy(word).agg(F.bit_or(bit).alias("bits")).toPandas()
+    words = hashes.where(F.col(name).isNotNull()).groupBy(word).agg(F.bit_or(bit).alias("bits")).toArrow()
     filled = np.zeros(bits // 64, np.int64)
-    filled[words["word"].to_numpy(int)] = words["bits"].to_numpy(np.int64)
+    filled[words["word"].to_numpy()] = words["bits"].to_numpy()
     return filled.view(np.uint64)
 
 
