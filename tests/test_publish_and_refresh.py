@@ -118,6 +118,18 @@ def test_incremental_merge_matches_full_rebuild(spark, data_dir, scratch):
     assert set(rerun.values()) == {0}
 
 
+def test_incremental_merge_after_a_stop_includes_what_was_landed(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    base, files = read_sales_wide(spark, folder), read_sale_files(spark, folder)
+    store = TableStore(spark, scratch)
+    refresh.publish_star(store, base)
+    refresh.land_new_files(store, files)
+    refresh.incremental_refresh(store, files)
+    good = store.read("landing", "good").count()
+    assert good > 0
+    assert store.read("star", "fact_sales").count() == base.count() + good
+
+
 def test_upsert_laws(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     snapshot, wide = read_product_snapshot(spark, folder), read_sales_wide(spark, folder)
