@@ -1,9 +1,10 @@
 """Filtering URLs by a curated host list and by token combinations mined from labels.
 
-The host list decides the URLs that it covers. Those also serve as labels: FP-growth
-finds combinations of URL tokens that nearly always go with one verdict, and
-these rules judge the other URLs. Each rule is indexed under its rarest token, so
-a URL is compared only with rules that share one.
+The host list decides the URLs that it covers. For the others, FP-growth finds
+combinations of URL tokens that nearly always go with one verdict in a small table
+of labelled URLs. That table is independent of the host list: what the list blocks
+for its host says nothing about the words of other URLs. Each rule is indexed under
+its rarest token, so a URL is compared only with rules that share one.
 """
 
 from __future__ import annotations
@@ -35,8 +36,44 @@ HOST_RULES = [
     HostRule("allow", "org", "fr/"),
 ]
 
-#: A token combination needs this share of the labelled URLs, and this share of its own URLs with one verdict.
-MIN_SUPPORT = 0.002
+#: Made-up URLs, labelled by what their names offer: gambling, pills, advertising and link farms are blocked. Domains,
+#: languages and everyday words stand on both sides, so that they decide nothing.
+LABELLED_URLS = [
+    ("block", "https://casino-royal.example.com/en/slots"),
+    ("block", "http://www.casino-bonus.example.org/de/712"),
+    ("block", "https://best-casino.example.net/fr/play.html"),
+    ("block", "http://m.casino-win.example.com/es/88"),
+    ("block", "https://free-bets.example.org/en/today"),
+    ("block", "http://www.sure-bets.example.com/fr/31"),
+    ("block", "https://bets-online.example.net/de/odds.html"),
+    ("block", "http://blog.live-bets.example.org/es/5"),
+    ("block", "https://cheap-pills.example.net/en/order"),
+    ("block", "http://www.diet-pills.example.com/de/90"),
+    ("block", "https://pills-online.example.org/fr/shop.html"),
+    ("block", "http://m.blue-pills.example.net/es/17"),
+    ("block", "https://ads-track.example.com/en/click"),
+    ("block", "http://www.ads-server.example.net/es/4"),
+    ("block", "https://pop-ads.example.org/de/banner.html"),
+    ("block", "http://m.best-ads.example.com/fr/63"),
+    ("block", "https://spam-farm.example.org/en/links"),
+    ("block", "http://www.link-spam.example.net/fr/8"),
+    ("block", "https://spam-mail.example.com/de/list.html"),
+    ("block", "http://blog.seo-spam.example.org/es/29"),
+    *(
+        ("allow", f"https://{host}.example.{domain}/{language}/{page}")
+        for domain in ("com", "net", "org")
+        for language, names in {
+            "en": ("www.free-library", "m.town-news", "blog.garden"),
+            "de": ("www.stadt-archiv", "m.cheap-travel", "blog.kueche"),
+            "fr": ("www.musee", "m.best-recipes", "blog.jardin"),
+            "es": ("www.biblioteca", "m.online-school", "blog.track-field"),
+        }.items()
+        for host, page in zip(names, ("412", "today.html", "shop"), strict=True)
+    ),
+]
+
+#: A token combination needs this share of the labelled URLs (three of them), and this share of its own URLs with one verdict.
+MIN_SUPPORT = 0.05
 MIN_CONFIDENCE = 0.95
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -64,8 +101,8 @@ def longest_rule(host: Column, path: Column, rules: list[HostRule], give: str) -
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """The distinct parts of the host and the words of the path, marked by where they stand."""
-    parts = F.transform(F.split(host, r"\."), lambda p: F.concat(F.lit("host:"), p))
+    """The distinct words of the host and of the path, marked by where they stand."""
+    parts = F.transform(F.split(host, r"[.-]"), lambda p: F.concat(F.lit("host:"), p))
     words = F.transform(F.split(F.lower(path), r"[^\p{L}\p{N}_-]+"), lambda p: F.concat(F.lit("path:"), p))
     return F.filter(F.array_distinct(F.concat(parts, words)), lambda t: ~t.isin("host:", "path:"))
 
@@ -102,8 +139,8 @@ def mined_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confi
 def judge_urls(pages: DataFrame, rules: list[HostRule]) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of each row of ``pages``.
 
-    ``rule`` is null where no host rule fits; then the surest mined rule
-    decides, and a URL that no rule fits is allowed, as is a null URL.
+    ``rule`` is null where no host rule fits; then a mined rule can block the
+    URL, and one that no rule fits is allowed, as is a null URL.
     Repeated rows are judged alike; other columns are left out.
     """
     host, path = F.col("host"), F.col("path")
@@ -114,7 +151,10 @@ def judge_urls(pages: DataFrame, rules: list[HostRule]) -> DataFrame:
         longest_rule(host, path, rules, "verdict").alias("listed"),
         url_tokens(host, path).alias("tokens"),
     )
-    mined = materialize(mined_rules(urls.where(F.col("listed").isNotNull()).select("tokens", F.col("listed").alias("verdict"))))
+    labelled = pages.sparkSession.createDataFrame(LABELLED_URLS, "verdict string, url string")
+    labelled = labelled.select("verdict", url_tokens(url_host(F.col("url")), url_path(F.col("url"))).alias("tokens"))
+    # What no combination blocks is allowed anyway; one that allows would only outvote a telling word by being common.
+    mined = materialize(mined_rules(labelled).where(F.col("mined") == "block"))
     index = mined.withColumnRenamed("tokens", "needed")
     found = (
         urls.where(F.col("listed").isNull())

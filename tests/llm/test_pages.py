@@ -45,3 +45,13 @@ def test_url_rules_and_odd_urls(spark):
     assert rows[3] == ("www.example.com", "/de/2", "example.com/de/", "block")
     assert rows[4] == ("fr.org", "/fr/", "org/fr/", "allow")
     assert [r[:3] for r in rows[5:]] == [("", "", None)] * 3
+
+
+def test_host_rules_say_nothing_about_other_urls(spark):
+    # The host list blocks all of these German pages; that must not spread to clean pages elsewhere.
+    urls = [f"https://w{i}.example.com/de/{i}" for i in range(60)]
+    clean = [f"https://w{i}.example.{d}/{p}/{i}" for i in range(5) for d, p in [("com", "fr"), ("com", "es"), ("com", "en"), ("org", "de")]]
+    bad = ["https://grand-casino.example.com/fr/1", "http://m.pills.example.org/en/7.html"]
+    pages = spark.createDataFrame(list(enumerate(urls + clean + bad)), "page_id long, url string")
+    verdicts = [r.verdict for r in judge_urls(pages, HOST_RULES).orderBy("page_id").collect()]
+    assert verdicts == ["block"] * 60 + ["allow"] * len(clean) + ["block"] * 2
