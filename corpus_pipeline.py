@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents in ``folder``; the places of the packed pieces."""
+    """All stages over the documents in ``folder``; the packed pieces with their token ids and places."""
     docs = read_table(spark, folder, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = scratch_path(spark, f"corpus-stage-{number}")

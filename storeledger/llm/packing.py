@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from storeledger.llm.hashing import Words, slices
 from storeledger.operators.numbering import materialize, number_rows
+from storeledger.session import scratch_path
 from storeledger.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -258,15 +259,24 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
 
 def packed_documents(docs: DataFrame, tokenizer_folder: str) -> DataFrame:
-    """Each piece of each document with its place and the checksum of its ids."""
-    pieces = tokenised_pieces(docs, tokenizer_folder)
-    return place_pieces(
-        pieces.select(
-            "doc_id", "piece", "start", F.col("length").cast("int").alias("length"), F.crc32("ids").alias("ids_crc32")
-        )
-    ).withColumn("length", F.col("length").cast("long"))
+    """Each piece of each document with its token ids, its ``sequence_id`` and its ``offset`` there.
+
+    The ids are written once; only the pieces' lengths are sorted to find the places.
+    """
+    spark = docs.sparkSession
+    path = scratch_path(spark, "pieces")
+    numbered = tokenised_pieces(docs, tokenizer_folder).withColumn("row", F.monotonically_increasing_id())
+    numbered.write.parquet(path, compression="zstd")
+    pieces = spark.read.parquet(path)
+    places = place_pieces(pieces.select("row", "doc_id", "piece", "length")).select("row", "sequence_id", "offset")
+    return pieces.join(places, "row").select(
+        "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids", "sequence_id", "offset"
+    )
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, packed into sequences of 2,048 tokens."""
-    return packed_documents(read_table(spark, folder, "documents"), os.environ["TOKENIZER_DIR"])
+    """The places of all documents in sequences of 2,048 tokens, with a checksum of each piece's ids."""
+    packed = packed_documents(read_table(spark, folder, "documents"), os.environ["TOKENIZER_DIR"])
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )

@@ -31,6 +31,20 @@ def test_packing_keeps_every_token_and_fills_without_gaps(spark, odd_documents):
         assert end <= packing.SEQUENCE_TOKENS
 
 
+def test_packed_documents_hold_their_token_ids(spark, odd_documents):
+    folder = os.environ["TOKENIZER_DIR"]
+    packed = packing.packed_documents(odd_documents, folder).collect()
+    pieces = packing.tokenised_pieces(odd_documents, folder).collect()
+    assert sorted(str((p.doc_id, p.piece, bytes(p.ids))) for p in packed) == sorted(
+        str((p.doc_id, p.piece, bytes(p.ids))) for p in pieces
+    )
+    sequences = {}
+    for p in packed:
+        sequence = sequences.setdefault(p.sequence_id, {})
+        sequence.update(zip(range(p.offset, p.offset + p.length), np.frombuffer(p.ids, "<u4"), strict=True))
+    assert sum(map(len, sequences.values())) == sum(p.length for p in pieces)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_plan_equals_best_fit_one_document_at_a_time(seed):
     rng = random.Random(seed)
