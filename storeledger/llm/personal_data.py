@@ -1,11 +1,12 @@
 """Personal data in texts, and the terms beside it that would give it away.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
-Each distinct value is a protected entity. Terms that stand near it are weighed
-by information: a term discloses an entity if their pointwise mutual information
-over the corpus comes close to the entity's own information content, that is, if
-texts with the term nearly always hold the entity. Such terms are removed with
-it, where several different texts support the link.
+Each distinct value is a protected entity. The terms of the texts that hold it are
+weighed by information: a term discloses an entity if their pointwise mutual
+information over the corpus comes close to the entity's own information content,
+that is, if texts with the term nearly always hold the entity. Where several
+different texts support the link, such a term is removed from all texts, also
+from those without the entity.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storeledger.llm.columns import free_name
 from storeledger.operators.numbering import materialize
+from storeledger.session import scratch_path
 from storeledger.sources.tables import read_table
 
 #: Kinds of personal data in the order in which spans with the same start are listed.
@@ -30,25 +32,27 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 
-#: Characters on either side of an entity in which terms are looked for.
-NEAR = 60
-_WORD = r"\p{L}[\p{L}\p{M}'-]{2,}+"
-#: Different texts in which a term must stand near an entity.
+_LETTER = r"[\p{L}\p{M}]"
+#: Shorter words aren't terms.
+MIN_LETTERS = 3
+#: Different texts in which a term must stand with an entity.
 MIN_TEXTS = 3
 #: Share of the entity's information content that a disclosing term carries.
 DISCLOSURE = 0.9
+#: Up to so many disclosing terms are sent to every task.
+_FEW_TERMS = 100_000
 
 
 def _no_spans(fields: str) -> Column:
     return F.expr(f"cast(array() as array<struct<{fields}>>)")
 
 
-def matches(text: Column, pattern: str, shift: Column | int = 0) -> Column:
-    """An array of (start, end, value) for each match, in code points from ``shift``."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+def matches(text: Column, pattern: Column) -> Column:
+    """An array of (start, end, value) for each match, in code points."""
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     between = F.transform(F.split(text, pattern, -1), F.length)
     empty = _no_spans("start: int, end: int, value: string")
-    start = F.struct(F.lit(shift).cast("int").alias("at"), empty.alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + pair["gap"]
@@ -88,7 +92,7 @@ _NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 
 def _spans_of(text: Column, number: int) -> Column:
     kind = KINDS[number]
-    accepted = F.filter(matches(text, PATTERNS[kind]), lambda s: _accepted(kind, s["value"]))
+    accepted = F.filter(matches(text, F.lit(PATTERNS[kind])), lambda s: _accepted(kind, s["value"]))
     spans = F.transform(accepted, lambda s: F.struct(s["start"], F.lit(number).alias("kind"), s["end"], s["value"]))
     none = _no_spans("start: int, kind: int, end: int, value: string")
     return F.when(F.contains(text, F.lit(_NEEDED[kind])), spans).otherwise(none)
@@ -99,48 +103,57 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.flatten(F.array(*[_spans_of(text, n) for n in range(len(KINDS))])))
 
 
-def _terms_near(text: Column, spans: Column) -> Column:
-    """The words within reach of each span, as an array of (entity, term, start, end)."""
+def replaced(text: Column, spans: Column, marks: Column) -> Column:
+    """``text`` with ``marks[kind]`` in place of each span; overlapping spans are replaced together."""
 
-    def around(span: Column) -> Column:
-        begin = F.greatest(span["start"] - NEAR, F.lit(0))
-        before = F.substring(text, begin + 1, span["start"] - begin)
-        after = F.substring(text, span["end"] + 1, F.lit(NEAR))
-        # A word that the window cuts off is left out.
-        words = F.concat(
-            matches(before, rf"(?<=[^\p{{L}}\p{{M}}'-]){_WORD}", begin), matches(after, rf"{_WORD}(?=[^\p{{L}}\p{{M}}'-])", span["end"])
-        )
-        free = F.filter(words, lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
-        entity = F.concat_ws(":", span["kind"], F.lower(F.when(span["kind"] < 2, span["value"]).otherwise(digits(span["value"]))))
-        return F.transform(
-            free, lambda w: F.struct(entity.alias("entity"), F.lower(w["value"]).alias("term"), w["start"], w["end"])
+    def replace(state: Column, span: Column) -> Column:
+        gap = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        mark = F.when(span["start"] >= state["at"], marks[span["kind"]]).otherwise("")
+        return F.struct(
+            F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], gap, mark).alias("out")
         )
 
-    return F.flatten(F.transform(spans, around))
+    done = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace)
+    return F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+
+
+def _words() -> Column:
+    """The distinct words of ``text`` outside the spans in ``base``, as written."""
+    blanks = F.array(*[F.lit(" ") for _ in KINDS])
+    outside = F.when(F.size("base") > 0, replaced(F.col("text"), F.col("base"), blanks)).otherwise(F.col("text"))
+    words = F.array_distinct(F.split(outside, r"[^\p{L}\p{M}]+"))
+    return F.filter(words, lambda w: F.length(w) >= MIN_LETTERS)
+
 
+def _entity(span: Column) -> Column:
+    return F.concat_ws(":", span["kind"], F.lower(F.when(span["kind"] < 2, span["value"]).otherwise(digits(span["value"]))))
 
-def disclosing_terms(near: DataFrame, docs: DataFrame) -> DataFrame:
-    """(entity, term) pairs in which the term gives the entity away.
 
-    ``near`` holds an entity, a term beside it, and the number and text hash of
-    their row. Information is counted over all rows of ``docs``; support, over
-    distinct texts, so that copies of one text don't make a link.
+def disclosing_terms(found: DataFrame) -> DataFrame:
+    """Each ``term`` that gives an entity away.
+
+    ``found`` holds a ``row`` number, ``text_hash``, ``text`` and ``base`` for
+    each text. Information is counted over all rows; support, over distinct
+    texts, so that copies of one text don't make a link.
     """
-    near = near.select("entity", "term", "row", "text_hash").distinct()
-    by_text = near.groupBy("entity", "term", "text_hash").agg(F.count("*").alias("rows"))
-    pairs = by_text.groupBy("entity", "term").agg(F.sum("rows").alias("together"), F.count("*").alias("support"))
+    terms = F.array_distinct(F.transform(_words(), F.lower)).alias("terms")
+    holding = found.where(F.size("base") > 0)
+    held = holding.select("row", "text_hash", F.explode(F.array_distinct(F.transform("base", _entity))).alias("entity"))
+    # Copies of a text have the same terms, so one of them stands for all.
+    by_text = materialize(held.groupBy("entity", "text_hash").agg(F.count("*").alias("rows"), F.min("row").alias("row")))
+    entities = by_text.groupBy("entity").agg(F.sum("rows").alias("entity_texts"), F.count("*").alias("support"))
+    entities = materialize(entities.where(F.col("support") >= MIN_TEXTS).drop("support"))
+    together = by_text.join(entities, "entity").join(holding.select("row", terms), "row")
+    pairs = together.select("entity", "entity_texts", "rows", F.explode("terms").alias("term"))
+    pairs = pairs.groupBy("entity", "entity_texts", "term").agg(F.sum("rows").alias("together"), F.count("*").alias("support"))
     pairs = materialize(pairs.where(F.col("support") >= MIN_TEXTS))
-    entities = near.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
-    texts = docs.select("text").where(F.col("text").isNotNull())
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}'-]+"))
-    wanted = pairs.select("term").distinct()
-    terms = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("term_texts"))
-    terms = terms.join(wanted, "term")
+    texts = found.where(F.col("text").isNotNull())
+    counts = texts.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("term_texts"))
     n = F.lit(float(max(texts.count(), 2)))
     information = F.log(n / F.col("entity_texts"))
-    mutual = F.log(n * F.col("together") / (F.col("entity_texts") * F.greatest("term_texts", "together")))
-    weighed = pairs.join(entities, "entity").join(terms, "term")
-    return weighed.where((information > 0) & (mutual >= DISCLOSURE * information)).select("entity", "term")
+    mutual = F.log(n * F.col("together") / (F.col("entity_texts") * F.col("term_texts")))
+    weighed = pairs.join(counts, "term")
+    return weighed.where((information > 0) & (mutual >= DISCLOSURE * information)).select("term").distinct()
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -149,17 +162,30 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     A null text is empty and has neither. Repeated rows stay. Columns other than
     ``doc_id`` and ``text`` are left out.
     """
+    spark = docs.sparkSession
     docs = docs.select("doc_id", F.col("text").cast("string"))
-    text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"), base_spans(text).alias("base"))
-    near = F.when(F.size("base") > 0, _terms_near(F.col("text"), F.col("base")))
-    found = materialize(found.select("doc_id", "text_hash", "base", near.alias("near")))
-    found = found.withColumn("row", F.monotonically_increasing_id())
-    near = found.select("row", "text_hash", F.explode("near").alias("n")).select("row", "text_hash", "n.*")
-    chosen = near.join(disclosing_terms(near, docs), ["entity", "term"]).groupBy("row").agg(
-        F.collect_set(F.struct("start", F.lit(len(KINDS)).alias("kind"), "end")).alias("terms")
+    base = base_spans(F.coalesce("text", F.lit("")))
+    path = scratch_path(spark, "personal-data")
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", base.alias("base"))
+    found.withColumn("row", F.monotonically_increasing_id()).write.parquet(path, compression="zstd")
+    found = spark.read.parquet(path)
+    disclosing = materialize(disclosing_terms(found))
+    n = disclosing.count()
+    none = _no_spans("start: int, kind: int, end: int")
+    if n == 0:
+        return found.select("doc_id", "text_hash", "base", none.alias("terms"))
+    if n <= _FEW_TERMS:
+        disclosing = F.broadcast(disclosing)
+    words = found.select("row", F.explode(_words()).alias("word"))
+    forms = words.join(disclosing, F.lower("word") == F.col("term")).groupBy("row").agg(F.collect_set("word").alias("forms"))
+    pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), F.array_join("forms", "|"), F.lit(f")(?!{_LETTER})"))
+    free = F.filter(
+        matches(F.col("text"), pattern),
+        lambda w: ~F.exists("base", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])),
     )
-    return found.join(chosen, "row", "left").select("doc_id", "text_hash", "base", "terms")
+    terms = F.transform(free, lambda w: F.struct(w["start"], F.lit(len(KINDS)).alias("kind"), w["end"]))
+    terms = F.when(F.col("forms").isNotNull(), terms).otherwise(none)
+    return found.join(forms, "row", "left").select("doc_id", "text_hash", "base", terms.alias("terms"))
 
 
 def listed(spans: Column) -> Column:
@@ -170,8 +196,7 @@ def listed(spans: Column) -> Column:
 
 def _all_spans() -> Column:
     base = F.transform("base", lambda s: F.struct(s["start"], s["kind"], s["end"]))
-    terms = F.coalesce("terms", _no_spans("start: int, kind: int, end: int"))
-    return F.array_sort(F.concat(base, terms))
+    return F.array_sort(F.concat(base, "terms"))
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:
@@ -180,22 +205,12 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     Overlapping spans are replaced together. A column ``n_chars`` gets the new
     length. Other columns and texts without findings are unchanged.
     """
-    spans = personal_spans(docs).where(F.size("base") > 0)
+    spans = personal_spans(docs).where((F.size("base") > 0) | (F.size("terms") > 0))
     spans = spans.select(F.col("text_hash").alias("h"), _all_spans().alias("spans")).dropDuplicates(["h"])
     key, held = free_name(docs, "text_hash"), free_name(docs, "personal_spans")
     rows = docs.withColumn(key, F.xxhash64("text")).join(spans.withColumnRenamed("spans", held), F.col(key) == F.col("h"), "left")
     names = F.array(*[F.lit(f"<{k}>") for k in [*KINDS, TERM]])
-
-    def replace(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        mark = F.when(span["start"] >= state["at"], names[span["kind"]]).otherwise("")
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], gap, mark).alias("out")
-        )
-
-    done = F.aggregate(held, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace)
-    rest = F.substring(F.col("text"), done["at"] + 1, F.length("text"))
-    text = F.when(F.col(held).isNull(), F.col("text")).otherwise(F.concat(done["out"], rest))
+    text = F.when(F.col(held).isNull(), F.col("text")).otherwise(replaced(F.col("text"), F.col(held), names))
     cleaned = rows.withColumn("text", text)
     if "n_chars" in docs.columns:
         length = F.when(F.col(held).isNull(), F.col("n_chars")).otherwise(F.length("text"))

@@ -111,6 +111,18 @@ def test_personal_data_and_disclosing_terms(spark):
     assert clean[51] is None and clean[None] == "" and clean[10] == rows[4][1]
 
 
+def test_disclosing_terms_go_from_whole_texts_and_from_all_texts(spark):
+    # The name and the address are made up for the test.
+    far = "nothing about anyone today " * 10
+    rows = [(i, f"Quillfeather {'abcd'[i]}{'zyxw'[i]}q {far}jo@mail.example.com {far}quillfeather") for i in range(4)]
+    rows += [(i, far) for i in range(10, 60)] + [(70, "today Quillfeather's")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.without_personal_data(docs).collect()}
+    assert clean[0] == f"<term> azq {far}<email> {far}<term>"
+    assert clean[70] == "today <term>'s"
+    assert clean[10] == far
+
+
 def test_empty_table(spark, no_documents):
     assert packing.packed_documents(no_documents, os.environ["TOKENIZER_DIR"]).collect() == []
     assert sharding.shard_documents(no_documents).collect() == []
