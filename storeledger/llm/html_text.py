@@ -30,16 +30,26 @@ BLOCK_TAGS = frozenset(
 #: Tags whose content isn't shown as text.
 HIDDEN_TAGS = frozenset("head script style template noscript textarea select button svg object iframe".split())
 #: Tags that hold what surrounds an article.
-AROUND_TAGS = frozenset("nav footer aside form menu dialog".split())
+AROUND_TAGS = frozenset("nav footer aside menu dialog".split())
 #: Words in a class or an identifier that mark such content.
 AROUND_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav|navbar|"
     r"newsletter|notice|popup|promo|related|share|sidebar|social|sponsored|subscribe|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names of page-wide wrappers that only say what stands beside the content, such as content-sidebar-wrap or has-sidebar.
+WRAPPER_NAMES = re.compile(
+    r"(?<![^\s])(?:[\w-]*[_-])?(?:content|has|with|without|no)[_-](?:[\w-]*[_-])?(?:sidebar|nav|navbar|menu)(?:[_-][\w-]*)?(?![^\s])",
+    re.IGNORECASE,
+)
+#: Words that mark content of its own, in which an article element is a comment or a teaser.
+CLOSED_WORDS = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|comments?|promo|related|sidebar|sponsored|widget)(?:$|[\s_-])", re.IGNORECASE
+)
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-AROUND, PLAIN, ARTICLE = -1, 0, 1
+#: In a closed region nothing starts an article; its blocks count as surroundings.
+CLOSED, AROUND, PLAIN, ARTICLE = -2, -1, 0, 1
 
 FEATURES = ("region", "words", "links", "words_before", "links_before", "words_after", "links_after")
 #: Labelled blocks: region, words and share of linked words of the block, the one before and the one after, then 1 for main text.
@@ -119,7 +129,7 @@ class _Blocks(HTMLParser):
         if text:
             linked = sum(len(part.split()) for part, in_link in self.parts if in_link)
             n = len(text.split(" "))
-            self.blocks.append(Block(text, n, min(1.0, linked / n), self.region))
+            self.blocks.append(Block(text, n, min(1.0, linked / n), max(self.region, AROUND)))
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -142,14 +152,19 @@ class _Blocks(HTMLParser):
             self.in_link = 1
 
     def region_of(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
-        if self.region == AROUND or tag in AROUND_TAGS:
-            return AROUND
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        if tag not in ("html", "body", "article", "main") and AROUND_WORDS.search(names):
-            return AROUND
+        if self.region == CLOSED or tag in AROUND_TAGS:
+            return CLOSED
         if tag in ("article", "main"):
             return ARTICLE
-        return AROUND if tag == "header" and self.region == PLAIN else self.region
+        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        own_names = WRAPPER_NAMES.sub(" ", names)
+        if tag not in ("html", "body") and AROUND_WORDS.search(own_names):
+            return CLOSED if CLOSED_WORDS.search(own_names) else AROUND
+        if self.region == AROUND:
+            return AROUND
+        if tag == "form" or own_names != names:  # may span the page: its blocks are judged by their words and links
+            return PLAIN
+        return CLOSED if tag == "header" and self.region == PLAIN else self.region
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:

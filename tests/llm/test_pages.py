@@ -1,8 +1,9 @@
 import itertools
 
 import numpy as np
+import pytest
 
-from storeledger.llm.html_text import block_tree, classify, extract_main_text
+from storeledger.llm.html_text import block_tree, classify, extract_main_text, main_text
 from storeledger.llm.url_rules import HOST_RULES, judge_urls
 
 PAGE = """<html><head><title>no</title><script>var a = "</p>";</script></head><body><nav><a href="/">Home</a></nav>
@@ -26,6 +27,20 @@ def test_marked_regions_decide_whatever_the_size():
         assert (classify(block_tree(), table) == (region == 1)).all()
 
 
+@pytest.mark.parametrize("wrapper", ['form action="/"', 'div class="content-sidebar-wrap"', 'div class="menu-open"'])
+def test_article_in_a_page_wide_wrapper_is_kept(wrapper):
+    comment = "<article><p>I liked the article very much</p></article>"
+    inner = f"<nav>Home</nav><main><p>Short text.</p></main><div class='comments'>{comment}</div><aside>{comment}</aside>"
+    assert main_text(f"<body><{wrapper}>{inner}</{wrapper.split()[0]}></body>", block_tree()) == "Short text."
+
+
+@pytest.mark.parametrize("wrapper", ["form", 'div class="content-sidebar-wrap"'])
+def test_text_in_a_page_wide_wrapper_is_judged_by_its_size(wrapper):
+    long = "word " * 80
+    page = f"<{wrapper}><p>{long}</p><p>{long}</p><p><a>More</a></p></{wrapper.split()[0]}>"
+    assert main_text(page, block_tree()) == "\n".join([long.strip()] * 2)
+
+
 def test_url_rules_and_odd_urls(spark):
     urls = [
         "http://A.Example.NET/en/1?q",
