@@ -1,8 +1,8 @@
 """Removal of passages that occur more than once in a corpus.
 
-Relative Lempel-Ziv parsing: the texts are cut into reference blocks, and each
-block is factored against the reference blocks that can hold a long factor of
-it. An index of anchors finds these. The anchor of a window of words is the
+The texts are cut into blocks, and each block's windows of words are looked up by
+hash in the reference blocks that can share one. Runs of windows found there stand
+for the long factors of a Lempel-Ziv parsing; no greedy parsing takes place. An index of anchors finds these. The anchor of a window of words is the
 lowest hash of a short run inside it, so equal windows have equal anchors
 wherever they stand. Among the blocks with an anchor, that of the text
 with the lowest hash is the reference; every other
