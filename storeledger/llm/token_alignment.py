@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -34,12 +35,17 @@ from storeledger.sources.tables import read_table
 
 BYTE_LEVEL = "byte_bpe_50k"
 PIECES = "piece_bpe_32k.model"
+#: More than either vocabulary has ids; a pair is written as A's id times this, plus B's id.
+_IDS = 1 << 20
 #: Id pairs whose document counts are sent to all executors at once, some 60 MB; more take further passes over the links.
 PAIRS_AT_ONCE = 1_000_000
 
 _TEXT_BYTES = 4 << 20
-#: Before a space or line feed that is followed by printable ASCII or a Latin, Greek or Cyrillic letter; runs of spaces stay whole.
-_STRETCH_STARTS = re.compile(rb"(?<=[^ ])(?= [!-~\xC3-\xDF])|(?<=[\x00-\xFF])(?=\n[!-~\xC3-\xDF])")
+#: Stretches that a task keeps, some 150 MB, before it starts afresh.
+_KEPT_STRETCHES = 400_000
+#: Line feeds and single spaces that are followed by printable ASCII or a Latin, Greek or Cyrillic letter.
+_LINE_STARTS = re.compile(rb"\n(?=[!-~\xC3-\xDF])")
+_WORD_STARTS = re.compile(rb" (?<!  )(?=[!-~\xC3-\xDF])")
 #: Stretches that are encoded alike whatever other such stretch stands before or behind them.
 _JOINS = re.compile(rb"[ \n][!-~\xC3-\xDF](?:[\x00-\xFF]{0,49998}[^ ])?")
 
@@ -159,12 +165,15 @@ class Aligned(NamedTuple):
     """Stretches with their tokens of both sides in groups.
 
     ``counts`` has a row for each stretch: tokens of A, tokens of B, groups and
-    links. ``links`` has each stretch's id pairs within a group and how often,
-    sorted by stretch. ``names`` writes each stretch's groups as text.
+    links. ``pairs`` holds the id pairs within groups, stretch by stretch,
+    ``times`` how often each occurs and ``n_pairs`` how many a stretch has.
+    ``names`` writes each stretch's groups as text.
     """
 
     counts: np.ndarray
-    links: pd.DataFrame
+    pairs: np.ndarray
+    times: np.ndarray
+    n_pairs: np.ndarray
     names: list[bytes]
 
 
@@ -213,49 +222,81 @@ def align(stretches: Sequence[bytes], sides: tuple[Tokenizer, Tokenizer]) -> Ali
         np.bincount(document, minlength=n),
         np.bincount(links["document"], links["times"], minlength=n).astype(np.int64),
     ]
-    return Aligned(np.stack(counts, axis=1), links[["document", "id_a", "id_b", "times"]], _as_text(a, b, n))
+    pairs = links["id_a"].to_numpy() * _IDS + links["id_b"].to_numpy()
+    n_pairs = np.bincount(links["document"], minlength=n)
+    return Aligned(np.stack(counts, axis=1), pairs, links["times"].to_numpy(), n_pairs, _as_text(a, b, n))
 
 
-#: More than any vocabulary has ids.
-_IDS = 1 << 24
-
 _LINK = pa.struct([("pair", pa.int64()), ("times", pa.int64())])
 
 
-def _aligned_texts(texts: list[bytes], sides: tuple[Tokenizer, Tokenizer]) -> list[pa.Array]:
-    """For each text: the four counts, the digest of its groups, and its distinct links with how often each occurs."""
-    number: dict[bytes, int] = {}
-    own = [[number.setdefault(s, len(number)) for s in _STRETCH_STARTS.split(b" " + t)] if t else [] for t in texts]
-    aligned = align(list(number), sides)
-    bounds = np.cumsum([0, *map(len, own)])
-    stretch = np.concatenate([np.array(x, np.int64) for x in own])
-    lost = np.diff(np.append(0, np.cumsum(aligned.counts[stretch, 0] == 0))[bounds]) > 0
-    own = [[] if gone else x for x, gone in zip(own, lost.tolist(), strict=True)]
-    kept = np.repeat(~lost, np.diff(bounds))
-    text = np.repeat(np.arange(len(texts)), np.diff(bounds))[kept]
-    stretch = stretch[kept]
-
-    totals = np.zeros((len(texts), 4), np.int64)
-    np.add.at(totals, text, aligned.counts[stretch])
-    names = aligned.names
-    digests = [hashlib.sha256(b"".join([names[i] for i in x])[:-1]).hexdigest() if x else "" for x in own]
-
-    # Each text's distinct stretches, then the distinct pairs in those.
-    keys, repeats = np.unique(text * len(number) + stretch, return_counts=True)
-    text, stretch = keys // len(number), keys % len(number)
-    links = aligned.links
-    ends = np.searchsorted(links["document"], np.arange(len(number) + 1))
-    sizes = np.diff(ends)[stretch]
-    at = np.repeat(ends[stretch] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    ids, pair = np.unique(links["id_a"].to_numpy() * _IDS + links["id_b"].to_numpy(), return_inverse=True)
-    order = np.argsort(key := np.repeat(text, sizes) * max(1, len(ids)) + pair[at], kind="stable")
-    key, times = key[order], (links["times"].to_numpy()[at] * np.repeat(repeats, sizes))[order]
-    first = np.flatnonzero(np.diff(key, prepend=-1))
-    times = np.add.reduceat(times, first) if len(first) else times
-    text, pair = key[first] // max(1, len(ids)), key[first] % max(1, len(ids))
-    linked = pa.StructArray.from_arrays([pa.array(ids[pair]), pa.array(times)], fields=list(_LINK))
-    offsets = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32))
-    return [*(pa.array(c) for c in totals.T), pa.array(digests), pa.ListArray.from_arrays(offsets, linked)]
+def stretches_of(text: bytes) -> list[bytes]:
+    """A text behind a space, cut where both tokenizers always cut; a stretch's single space in front is left out.
+
+    The first one keeps its space, and stretches behind a line feed keep that.
+    """
+    found: list[bytes] = []
+    for line in _LINE_STARTS.split(text):
+        words = _WORD_STARTS.split(line)
+        words[0] = (b"\n" if found else b" ") + words[0]
+        found += words
+    return found
+
+
+class TextAligner:
+    """Aligns texts slice by slice and keeps what it has found for their stretches."""
+
+    def __init__(self, sides: tuple[Tokenizer, Tokenizer]):
+        self.sides = sides
+        self.clear()
+
+    def clear(self) -> None:
+        self.number: dict[bytes, int] = {}
+        self.known = align([], self.sides)
+
+    def learn(self) -> None:
+        """Align the stretches that were numbered since the last time."""
+        new = list(self.number)[len(self.known.names) :]
+        found = align([s if s[:1] in (b" ", b"\n") else b" " + s for s in new], self.sides)
+        arrays = [np.concatenate(pair) for pair in zip(self.known[:-1], found[:-1], strict=True)]
+        self.known = Aligned(*arrays, self.known.names + found.names)
+
+    def align(self, texts: list[bytes]) -> list[pa.Array]:
+        """For each text: the four counts, the digest of its groups, and its distinct links with how often each occurs."""
+        if len(self.number) > _KEPT_STRETCHES:
+            self.clear()
+        number = self.number
+        own = [[number.setdefault(s, len(number)) for s in stretches_of(t)] if t else [] for t in texts]
+        self.learn()
+        counts, pairs, times, n_pairs, names = self.known
+        sizes = np.fromiter(map(len, own), np.int64, len(own))
+        stretch = np.fromiter(chain.from_iterable(own), np.int64, sizes.sum())
+        text = np.repeat(np.arange(len(texts)), sizes)
+        lost = np.zeros(len(texts), bool)
+        lost[text[counts[stretch, 0] == 0]] = True
+        stretch, text = stretch[~lost[text]], text[~lost[text]]
+        digests = [
+            hashlib.sha256(b"".join(map(names.__getitem__, x))[:-1]).hexdigest() if x and not gone else ""
+            for x, gone in zip(own, lost.tolist(), strict=True)
+        ]
+
+        # Each text's distinct stretches, then the distinct pairs in those.
+        keys, repeats = np.unique(text * len(names) + stretch, return_counts=True)
+        text, stretch = np.divmod(keys, max(1, len(names)))
+        totals = np.zeros((len(texts), 4), np.int64)
+        np.add.at(totals, text, counts[stretch] * repeats[:, None])
+        sizes = n_pairs[stretch]
+        first = (np.cumsum(n_pairs) - n_pairs)[stretch]
+        at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        keys = np.repeat(text, sizes) * _IDS**2 + pairs[at]
+        order = np.argsort(keys)
+        keys, times = keys[order], (times[at] * np.repeat(repeats, sizes))[order]
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        times = np.add.reduceat(times, first) if len(first) else times
+        text, pair = np.divmod(keys[first], _IDS**2)
+        linked = pa.StructArray.from_arrays([pa.array(pair), pa.array(times)], fields=list(_LINK))
+        offsets = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32))
+        return [*(pa.array(c) for c in totals.T), pa.array(digests), pa.ListArray.from_arrays(offsets, linked)]
 
 
 def aligned_documents(docs: DataFrame, tokenizer_folder: str) -> DataFrame:
@@ -264,7 +305,7 @@ def aligned_documents(docs: DataFrame, tokenizer_folder: str) -> DataFrame:
     Returns ``doc_id``, the numbers of tokens ``n_a`` and ``n_b``, of groups and
     of links, ``groups_sha256`` of the groups written as ``a1,a2|b1;a3|b2``,
     and ``links``: each distinct pair of ids that share a group, as
-    ``pair`` = A's id * 2**24 + B's id, with how often it does. Null and empty texts, and texts
+    ``pair`` = A's id * 2**20 + B's id, with how often it does. Null and empty texts, and texts
     that either side's tokens don't give back byte by byte, have no tokens:
     zeros, an empty string and no links. Repeated rows stay. Columns other than
     ``doc_id`` and ``text`` are left out.
@@ -272,12 +313,12 @@ def aligned_documents(docs: DataFrame, tokenizer_folder: str) -> DataFrame:
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links"]
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = byte_level(tokenizer_folder), pieces(tokenizer_folder)
+        aligner = TextAligner((byte_level(tokenizer_folder), pieces(tokenizer_folder)))
         for batch in batches:
             row = 0
             for texts in slices((t.as_py() for t in batch.column("text").cast(pa.large_binary())), _TEXT_BYTES):
                 ids = batch.column("doc_id").slice(row, len(texts))
-                yield pa.RecordBatch.from_arrays([ids, *_aligned_texts(texts, sides)], names=names)
+                yield pa.RecordBatch.from_arrays([ids, *aligner.align(texts)], names=names)
                 row += len(texts)
 
     schema = (
@@ -290,7 +331,7 @@ def aligned_documents(docs: DataFrame, tokenizer_folder: str) -> DataFrame:
 def link_counts(aligned: DataFrame) -> DataFrame:
     """Each linked id pair of the corpus: how many ``documents`` hold it, and whether no pair of its A id has more."""
     counts = aligned.select(F.explode("links.pair").alias("pair")).groupBy("pair").agg(F.count("*").alias("documents"))
-    id_a = F.shiftright("pair", 24)
+    id_a = F.shiftright("pair", 20)
     highest = counts.groupBy(id_a.alias("id_a")).agg(F.max("documents").alias("highest"))
     best = (F.col("documents") == F.col("highest")).alias("best")
     return counts.join(highest, id_a == F.col("id_a")).select("pair", "documents", best)
