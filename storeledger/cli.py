@@ -25,7 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--store", required=True, help="shared folder for the published tables")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("storeledger-refresh").getOrCreate()
-    store = TableStore(spark, args.store)
+    store = TableStore(spark, args.store, catalog="")
     audit = refresh.refresh(store, read_sales_wide(spark, args.landed), read_sale_files(spark, args.landed))
     audit.show(truncate=False)
 

@@ -30,7 +30,7 @@ FIELD_PATTERN = r',("(?:[^"]++|"")*+"|(?!")[^,]*+)'
 INTEGER_TEXT = r"^-?[0-9]+\z"
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 BYTE_ORDER_MARK = "\ufeff"
-# Files named in a load error message.
+# Files named in a load error message, which also says where all bad records are.
 ERROR_FILES_NAMED = 20
 
 
@@ -133,6 +133,12 @@ def parse_files(files: DataFrame) -> DataFrame:
     return parse_records(split_records(spread(files) if not files.isStreaming else files))
 
 
+def staged_records(files: DataFrame, folder: str) -> DataFrame:
+    """:func:`parse_files`, written once to the new ``folder`` and read from there."""
+    parse_files(files).write.mode("errorifexists").parquet(folder)
+    return files.sparkSession.read.parquet(folder)
+
+
 def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good, quarantined) rows of parsed records."""
     good = parsed.where(F.col("problem").isNull()).select(*WIDE_NAMES, "source_path", "record_number")
@@ -168,22 +174,16 @@ def file_counts(files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     )
 
 
-def land_files_strict(files: DataFrame) -> DataFrame:
-    """All records of the ``.csv`` deliveries with source_path, or :class:`IngestError`.
-
-    Fails when there is no ``.csv`` delivery or when any record is bad; the
-    error names every file with a bad record. The check is one aggregate over
-    all files, run before anything is returned for publishing.
-    """
+def require_files(files: DataFrame) -> None:
+    """Raise :class:`IngestError` if there is no ``.csv`` delivery."""
     if csv_deliveries(files).isEmpty():
         raise IngestError("no .csv file was delivered")
-    counts = file_counts(files)
-    failing = counts.where(F.col("bad_records") > 0).select("source_path", "bad_records")
-    # Only a bounded sample of names goes into the message; the count covers all files.
-    named = failing.orderBy("source_path").limit(ERROR_FILES_NAMED).collect()
+
+
+def require_good(parsed: DataFrame, staged_at: str) -> None:
+    """Raise :class:`IngestError` if any of the ``parsed`` records is bad; ``staged_at`` is where they are stored."""
+    bad = parsed.where(F.col("problem").isNotNull()).groupBy("source_path").count()
+    named = bad.orderBy("source_path").limit(ERROR_FILES_NAMED).collect()
     if named:
-        total = failing.count()
-        listed = ", ".join(f"{r.source_path} ({r.bad_records} bad)" for r in named)
-        raise IngestError(f"bad records in {total} file(s): {listed}")
-    good, _ = land_files(files)
-    return good.drop("record_number")
+        listed = ", ".join(f"{r.source_path} ({r['count']} bad)" for r in named)
+        raise IngestError(f"bad records in {bad.count()} file(s): {listed}; all are kept, with reasons, in {staged_at}")

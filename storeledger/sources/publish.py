@@ -2,41 +2,43 @@
 
 Layout under a store root, per namespace::
 
-    <root>/<namespace>/_runs/<run_id>/<table>/   Parquet data of one run
-    <root>/<namespace>/_commits/                 commit log (Parquet, appended)
-
-A run writes every table of its set into new folders, then appends one
-commit row per table naming the folders that make up the table. Readers use
-the latest committed run only, so an interrupted run is never visible and the
-previous set stays readable until the new one is complete. A table can also
-be extended by adding one folder to its previous folders (append without
-rewriting). Old runs are left in place; removing them is a retention
-decision for the operator.
-
-Tables are also registered in the session catalog as ``<namespace>.<table>``.
+    <root>/<namespace>/_runs/<run_id>/<table>/      Parquet data of one run
+    <root>/<namespace>/_commits/<number>.json       what the tables consist of since that commit
+
+A run writes every table of its set into new folders and then creates the next
+numbered commit, which names the folders that make up each table. Readers use
+the commit with the highest number, so an interrupted run is never visible and
+the previous set stays readable until the new one is complete. Commits are
+numbered without gaps and a number can be taken only once: of two runs that end
+at the same time, one goes first and the other commits on top of it. No clock
+is involved. A table can also be extended by adding one folder to its previous
+folders (append without rewriting). Old runs are left in place; removing them is
+a retention decision for the operator.
 """
 
 from __future__ import annotations
 
-import datetime
+import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from storeledger.session import path_exists
+from storeledger.sources.paths import create_file, hadoop_path, highest_number, read_text
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.StringType(), False),
-        T.StructField("committed_at", T.TimestampType(), False),
-        T.StructField("table_name", T.StringType(), False),
-        T.StructField("paths", T.ArrayType(T.StringType()), False),
-        T.StructField("row_count", T.LongType(), False),
-    ]
-)
+
+class ConflictError(RuntimeError):
+    """Another run published after this one had read what it builds on; nothing was published."""
+
+
+@dataclass(frozen=True)
+class Commit:
+    """A published state of a namespace: each table's folders and number of rows. Number 0 is the empty start."""
+
+    number: int = 0
+    run_id: str = ""
+    tables: dict[str, tuple[list[str], int]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -49,30 +51,37 @@ class Output:
 
 
 def new_run_id() -> str:
-    now = datetime.datetime.now(datetime.timezone.utc)
-    return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    return uuid.uuid4().hex
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables published under ``root``.
+
+    With ``catalog``, each table is also a view ``<catalog><namespace>.<table>``
+    of the session's catalog. Stores that share a session's catalog need
+    prefixes of their own.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, catalog: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.catalog = catalog
 
-    def _commits_path(self, namespace: str) -> str:
-        return f"{self.root}/{namespace}/_commits"
+    def _commit_path(self, namespace: str, number: int) -> str:
+        return f"{self.root}/{namespace}/_commits/{number:012}.json"
 
-    def commits(self, namespace: str) -> DataFrame:
-        path = self._commits_path(namespace)
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
+    def commit(self, namespace: str, number: int | None = None) -> Commit:
+        """The latest commit, or the one with the given number."""
+        if number is None:
+            number = highest_number(self.spark, f"{self.root}/{namespace}/_commits", ".json")
+        if number == 0:
+            return Commit()
+        held = json.loads(read_text(self.spark, self._commit_path(namespace, number)))
+        return Commit(number, held["run_id"], {name: (paths, rows) for name, (paths, rows) in held["tables"].items()})
 
     def current(self, namespace: str) -> dict[str, tuple[list[str], int]]:
-        """Table name -> (folders, rows) of the latest committed run (a few rows per namespace)."""
-        log = self.commits(namespace)
-        latest = log.agg(F.max(F.struct("committed_at", "run_id")).alias("m")).select("m.run_id")
-        rows = log.join(latest, "run_id").select("table_name", "paths", "row_count").collect()
-        return {r.table_name: (list(r.paths), r.row_count) for r in rows}
+        """Table name -> (folders, rows) of the latest commit."""
+        return self.commit(namespace).tables
 
     def staging_folder(self, namespace: str, name: str) -> str:
         """A new folder for intermediate data of one run; never part of a commit."""
@@ -84,47 +93,66 @@ class TableStore:
             raise KeyError(f"{namespace}.{table} is not published under {self.root}")
         return self.spark.read.parquet(*tables[table][0])
 
-    def publish(self, namespace: str, outputs: dict[str, Output]) -> DataFrame:
-        """Write every output, then commit them together. Returns (table_name, row_count) rows.
+    def publish_set(self, namespace: str, outputs: dict[str, Output], based_on: int | None = None) -> Commit:
+        """Write every output, then commit them together on top of what is published by then.
 
         Row counts are observed while writing, so no second pass is needed.
-        An ``append`` output adds its rows as one more folder of the table's
-        current version instead of replacing it.
+        An ``append`` output adds its rows as one more folder of the table
+        instead of replacing it, so appends that overlap in time all stay. A
+        run whose rows depend on what it has read gives the number of that
+        commit as ``based_on``; it raises :class:`ConflictError` if another
+        commit came in between.
         """
         run_id = new_run_id()
-        committed_at = datetime.datetime.now(datetime.timezone.utc)
-        previous = self.current(namespace)
-        commits = []
+        written = {}
         for name, out in outputs.items():
             folder = f"{self.root}/{namespace}/_runs/{run_id}/{name}"
-            observed = Observation(f"rows_{name}_{run_id}".replace("-", "_"))
+            observed = Observation(f"rows_{name}_{run_id}")
             frame = out.frame
             if out.sort_keys:
                 frame = frame.repartitionByRange(*out.sort_keys).sortWithinPartitions(*out.sort_keys)
             frame.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
-            written = int(observed.get["rows"])
-            paths, rows = [folder], written
-            if out.append and name in previous:
-                old_paths, old_rows = previous[name]
-                paths, rows = old_paths + [folder], old_rows + written
-            commits.append((run_id, committed_at, name, paths, rows))
-        for name, (paths, rows) in previous.items():
-            if name not in outputs:
-                commits.append((run_id, committed_at, name, paths, rows))
-        log = self.spark.createDataFrame(commits, COMMIT_SCHEMA)
-        log.coalesce(1).write.mode("append").parquet(self._commits_path(namespace))
-        self.register(namespace)
-        return self.spark.createDataFrame(
-            [(name, rows) for _, _, name, _, rows in commits if name in outputs], "table_name string, row_count bigint"
-        )
+            written[name] = folder, int(observed.get["rows"])
+        while True:
+            latest = self.commit(namespace)
+            if based_on is not None and latest.number != based_on:
+                raise ConflictError(f"{namespace} is at commit {latest.number}; this run has read commit {based_on}")
+            tables = dict(latest.tables)
+            for name, (folder, rows) in written.items():
+                before, n = tables.get(name, ([], 0)) if outputs[name].append else ([], 0)
+                tables[name] = [*before, folder], n + rows
+            commit = Commit(latest.number + 1, run_id, tables)
+            text = json.dumps({"run_id": run_id, "tables": tables})
+            if create_file(self.spark, self._commit_path(namespace, commit.number), text):
+                return commit
+
+    def publish(self, namespace: str, outputs: dict[str, Output], based_on: int | None = None) -> DataFrame:
+        """:meth:`publish_set`, with views if the store has a catalog; returns (table_name, row_count) rows."""
+        if self.catalog is not None:
+            self._own_database(namespace)
+        commit = self.publish_set(namespace, outputs, based_on)
+        if self.catalog is not None:
+            self.register(namespace)
+        rows = [(name, commit.tables[name][1]) for name in outputs]
+        return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+    def _own_database(self, namespace: str) -> str:
+        """Create the catalog database if missing; one that belongs to another store is an error."""
+        name = f"{self.catalog or ''}{namespace}"
+        path, fs = hadoop_path(self.spark, f"{self.root}/{namespace}/_catalog")
+        location = fs.makeQualified(path).toString()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+        held, fs = hadoop_path(self.spark, self.spark.catalog.getDatabase(name).locationUri)
+        if fs.makeQualified(held).toString() != location:
+            raise ValueError(f"database {name} belongs to {held}; give the store at {self.root} a catalog prefix of its own")
+        return name
 
     def register(self, namespace: str) -> None:
-        """Create the catalog namespace if missing and point a view per table at its current folders."""
-        location = f"{self.root}/{namespace}/_catalog"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
+        """Point a view per table at its current folders."""
+        database = self._own_database(namespace)
         for name, (paths, _) in self.current(namespace).items():
             body = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {body}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {body}")
 
     def list_tables(self, namespace: str) -> list[str]:
         return sorted(self.current(namespace))

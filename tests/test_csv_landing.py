@@ -1,6 +1,8 @@
 """CSV landing against an independent character-by-character parser."""
 
 import datetime
+import itertools
+import pathlib
 from decimal import Decimal, InvalidOperation
 
 import pytest
@@ -10,6 +12,7 @@ from storeledger.plans import landing
 from storeledger.schemas import WIDE_COLUMNS, WIDE_NAMES
 from storeledger.sources import csv_files
 from storeledger.sources.csv_files import IngestError
+from storeledger.sources.publish import TableStore
 
 HEADER = ",".join(WIDE_NAMES)
 
@@ -189,13 +192,58 @@ def test_header_only_part_files_and_counts(spark):
     assert counts == {"in/empty.csv": (0, 0, 0), "in/two.csv": (2, 2, 0)}
 
 
-def test_strict_load_fails_on_bad_records_and_on_no_files(spark):
+def test_strict_load_publishes_all_or_nothing(spark, scratch):
+    store = TableStore(spark, scratch)
+    clean = ("in/ok.csv", HEADER + "\n" + _record(id="3") + "\n")
+    bad = ("in/bad.csv", HEADER + "\n" + _record(id="x") + "\n")
     with pytest.raises(IngestError, match="in/bad.csv"):
-        csv_files.land_files_strict(_files(spark, [("in/bad.csv", HEADER + "\n" + _record(id="x") + "\n")]))
+        landing.publish_strict_load(store, _files(spark, [clean, bad]))
     with pytest.raises(IngestError, match="no .csv"):
-        csv_files.land_files_strict(_files(spark, [("in/x.csv.part", HEADER + "\n")]))
-    ok = csv_files.land_files_strict(_files(spark, [("in/ok.csv", HEADER + "\n" + _record(id="3") + "\n")]))
-    assert ok.columns == WIDE_NAMES + ["source_path"] and ok.count() == 1
+        landing.publish_strict_load(store, _files(spark, [("in/x.csv.part", HEADER + "\n")]))
+    assert store.current("landed") == {}
+    ok = landing.publish_strict_load(store, _files(spark, [clean]))
+    assert ok.columns == WIDE_NAMES + ["source_path"] and [r.id for r in ok.collect()] == [3]
+    assert store.current("landed")["sales_wide"][1] == 1
+
+
+def test_folder_is_loaded_at_any_depth_under_any_name(spark, scratch):
+    # Made-up deliveries; the number in each record says which file it came from.
+    names = [
+        "a.csv", "2024/11/b c%20é.csv", "_hidden.csv", "2024/.dotted.csv", "_old/in/c.csv", "_old/_deep/.d.csv", ".tmp/e.csv",
+        "_old/_deep/f.csv",
+    ]
+    others = ["x.CSV", "y.csv.part", "_z.txt", "2024/.csv.gz"]
+    for number, name in enumerate(names + others):
+        target = pathlib.Path(scratch, "in", name)
+        target.parent.mkdir(parents=True, exist_ok=True)
+        bad = "\n" + _record(id="x") if name == "a.csv" else ""
+        target.write_bytes(f"{HEADER}\n{_record(id=str(number), customer_first_name='É')}{bad}".encode())
+    store = TableStore(spark, f"{scratch}/store")
+    rows = landing.load_csv_folder(store, f"{scratch}/in").collect()
+    assert {(r.source_path, r.id, r.record_number, r.customer_first_name) for r in rows} == {
+        (name, number, 1, "É") for number, name in enumerate(names)
+    }
+    assert [(r.source_path, r.record_number) for r in store.read("landed", "quarantine").collect()] == [("a.csv", 2)]
+    with pytest.raises(IngestError, match="a.csv"):
+        landing.load_csv_folder(store, f"{scratch}/in", strict=True)
+    assert landing.load_csv_folder(store, f"{scratch}/in/2024", strict=True).count() == 2
+    pathlib.Path(scratch, "empty").mkdir()
+    with pytest.raises(IngestError, match="no .csv"):
+        landing.load_csv_folder(store, f"{scratch}/empty")
+
+
+def test_loads_of_several_months_at_once_all_stay(spark, data_dir, scratch):
+    files = spark.read.parquet(f"{data_dir}/odd/sale_files.parquet")
+    store = TableStore(spark, scratch)
+    loads = sorted(landing.backfill_by_month(store, files).collect(), key=lambda r: r.commit_number)
+    good, bad = csv_files.land_files(files)
+    assert len(loads) > 1 and [r.commit_number for r in loads] == list(range(1, len(loads) + 1))
+    assert [r.rows_after for r in loads] == list(itertools.accumulate(r.row_count for r in loads))
+    assert sum(r.file_count for r in loads) == files.where("path like '%.csv'").count()
+    columns = ["source_path", "record_number"]
+    for name, rows in (("sales_wide", good), ("quarantine", bad)):
+        landed = store.read("landed", name)
+        assert landed.count() == rows.count() and landed.select(columns).exceptAll(rows.select(columns)).isEmpty()
 
 
 def test_good_plus_quarantined_equals_all_records(spark, data_dir):
