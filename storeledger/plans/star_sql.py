@@ -36,7 +36,7 @@ KEYED_SALES_CTES = (
     + f", {_DATE_KEY} AS date_key FROM cleaned)"
 )
 
-_SALE_ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in SALE_ORDER)
+SALE_ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in SALE_ORDER)
 
 # CTE ``fact``: fact rows with their measures (no sale number).
 FACT_CTE = (
@@ -49,7 +49,7 @@ FACT_CTE = (
 
 FACT_SALES_SQL = (
     f"WITH {KEYED_SALES_CTES} "
-    f"SELECT CAST(row_number() OVER (ORDER BY {_SALE_ORDER_SQL}) AS BIGINT) AS sale_key, "
+    f"SELECT CAST(row_number() OVER (ORDER BY {SALE_ORDER_SQL}) AS BIGINT) AS sale_key, "
     "id AS source_row_id, date_key, customer_key, seller_key, product_key, store_key, supplier_key, "
     "CAST(sale_customer_id AS BIGINT) AS sale_customer_id, CAST(sale_seller_id AS BIGINT) AS sale_seller_id, "
     "CAST(sale_product_id AS BIGINT) AS sale_product_id, sale_quantity, "
@@ -73,7 +73,7 @@ def _dimension_cte(entity: Entity, cte: str) -> str:
             cols.append(f"{expr} AS {c}")
     tie = [f"{wide} ASC NULLS FIRST" for wide, _, _ in entity.attributes]
     tie += [f"{wide} ASC NULLS FIRST" for wide in entity.identity_columns]
-    order = ", ".join([_SALE_ORDER_SQL] + tie)
+    order = ", ".join([SALE_ORDER_SQL] + tie)
     return (
         f"{cte} AS (SELECT {', '.join(cols)} FROM (SELECT *, row_number() OVER "
         f"(PARTITION BY {entity.key} ORDER BY {order}) AS survivor_rank FROM keyed) WHERE survivor_rank = 1)"
