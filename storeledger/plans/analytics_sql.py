@@ -94,6 +94,10 @@ SELECT store_key, year, month, CAST(rev AS DOUBLE) AS total_revenue, CAST(orders
        CAST(rev - lag(rev) OVER (PARTITION BY store_key ORDER BY year, month) AS DOUBLE) AS revenue_delta
 FROM sm"""
 
+SELLER_MONTH_REVENUE_SQL = STORE_MONTH_REVENUE_SQL.replace("SELECT store_key", "SELECT seller_key").replace(
+    "PARTITION BY store_key", "PARTITION BY seller_key"
+)
+
 PRICE_HISTORY_SQL = f"""WITH {KEYED_SALES_CTES}
 SELECT product_key, CAST(product_price AS DECIMAL(12,2)) AS price, min(sale_date) AS first_sale_date,
        max(sale_date) AS last_sale_date, CAST(COUNT(*) AS BIGINT) AS sale_rows
@@ -256,3 +260,10 @@ SELECT COALESCE(s.product_key, t.product_key) AS product_key, {_PICK},
        CASE WHEN t.product_key IS NULL THEN 'inserted' WHEN s.product_key IS NULL THEN 'kept'
             WHEN {_SAME} THEN 'unchanged' ELSE 'updated' END AS change
 FROM dim_products s FULL OUTER JOIN product_snapshot t ON s.product_key = t.product_key"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""WITH {STAR_CTES},
+c AS (SELECT customer_key, CAST(SUM(sale_total_price) AS DOUBLE) AS total_revenue, min(sale_date) AS first_sale_date,
+             CAST(COUNT(DISTINCT date_trunc('month', sale_date)) AS BIGINT) AS months_active,
+             CAST(date_diff('month', min(sale_date), (SELECT max(sale_date) FROM fact)) + 1 AS INTEGER) AS months_since_first
+      FROM fact GROUP BY customer_key)
+SELECT *, total_revenue / months_since_first AS average_monthly_spend FROM c"""

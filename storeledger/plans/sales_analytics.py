@@ -208,18 +208,18 @@ def cumulative_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return cumulative_revenue_from(LazyStar(spark, folder).facts)
 
 
-def store_month_revenue_from(fact: DataFrame) -> DataFrame:
-    """Revenue per store and month with the change from the store's previous month with sales.
+def month_revenue_by(fact: DataFrame, key: str) -> DataFrame:
+    """Revenue per entity ``key`` and month with the change from the entity's previous month with sales.
 
-    Each store's series has one row per month with sales, so the per-store
-    window is bounded by the calendar, not by the number of sales.
+    Each series has one row per month with sales, so its window is bounded by
+    the calendar, not by the number of sales.
     """
-    months = dated(fact).groupBy("store_key", "year", "month").agg(
+    months = dated(fact).groupBy(key, "year", "month").agg(
         F.sum("sale_total_price").alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
-    previous = F.lag("revenue").over(Window.partitionBy("store_key").orderBy("year", "month"))
+    previous = F.lag("revenue").over(Window.partitionBy(key).orderBy("year", "month"))
     return months.select(
-        "store_key",
+        key,
         "year",
         "month",
         F.col("revenue").cast("double").alias("total_revenue"),
@@ -230,7 +230,11 @@ def store_month_revenue_from(fact: DataFrame) -> DataFrame:
 
 
 def store_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return store_month_revenue_from(LazyStar(spark, folder).facts)
+    return month_revenue_by(LazyStar(spark, folder).facts, "store_key")
+
+
+def seller_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return month_revenue_by(LazyStar(spark, folder).facts, "seller_key")
 
 
 # ------------------------------------------------------------- products

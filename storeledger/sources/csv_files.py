@@ -27,6 +27,8 @@ RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+(?:"|\z)|[^"\r\n]++|\r(?!\n))*+)(?:\r?\n|
 # A field: a comma, then a quoted value or an unquoted run without commas. Records are
 # matched with one comma put in front, so every match is non-empty and none is skipped.
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"|(?!")[^,]*+)'
+# A field of a record that may be broken: a comma, then quoted stretches or other characters up to the next one.
+LOOSE_FIELD_PATTERN = r',((?:"(?:[^"]++|"")*+(?:"|\z)|[^",]++)*+)'
 INTEGER_TEXT = r"^-?[0-9]+\z"
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 BYTE_ORDER_MARK = "\ufeff"
@@ -67,6 +69,11 @@ def _field_value(raw: Column) -> Column:
     return F.when(raw.startswith('"'), inner).when(raw == F.lit(""), F.lit(None)).otherwise(raw)
 
 
+def loose_fields(record: Column) -> Column:
+    """The fields of a record as far as they can be told apart, whether or not the record is good."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(LOOSE_FIELD_PATTERN), 1), _field_value)
+
+
 def _typed(value: Column, type_: str) -> tuple[Column, Column]:
     """(typed value, problem text or NULL) of a field for a column type."""
     if type_ == "string":

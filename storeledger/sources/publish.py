@@ -43,11 +43,12 @@ class Commit:
 
 @dataclass(frozen=True)
 class Output:
-    """A table to publish: its frame and, optionally, a stored sort order."""
+    """A table to publish: its frame and, optionally, a stored sort order and another format than Parquet."""
 
     frame: DataFrame
     sort_keys: tuple[str, ...] = ()
     append: bool = False
+    format: str = "parquet"
 
 
 def new_run_id() -> str:
@@ -87,11 +88,11 @@ class TableStore:
         """A new folder for intermediate data of one run; never part of a commit."""
         return f"{self.root}/{namespace}/_staging/{new_run_id()}/{name}"
 
-    def read(self, namespace: str, table: str) -> DataFrame:
+    def read(self, namespace: str, table: str, format: str = "parquet") -> DataFrame:
         tables = self.current(namespace)
         if table not in tables:
             raise KeyError(f"{namespace}.{table} is not published under {self.root}")
-        return self.spark.read.parquet(*tables[table][0])
+        return self.spark.read.format(format).load(tables[table][0])
 
     def publish_set(self, namespace: str, outputs: dict[str, Output], based_on: int | None = None) -> Commit:
         """Write every output, then commit them together on top of what is published by then.
@@ -111,7 +112,8 @@ class TableStore:
             frame = out.frame
             if out.sort_keys:
                 frame = frame.repartitionByRange(*out.sort_keys).sortWithinPartitions(*out.sort_keys)
-            frame.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
+            frame = frame.observe(observed, F.count(F.lit(1)).alias("rows"))
+            frame.write.format(out.format).save(folder)
             written[name] = folder, int(observed.get["rows"])
         while True:
             latest = self.commit(namespace)

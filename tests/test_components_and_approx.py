@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from storeledger.operators.components import connected_components, linked_components
 from storeledger.plans import approximate, customers, sales_analytics
+from storeledger.plans.customers import without_case
 from storeledger.plans.inputs import LazyStar
 
 
@@ -104,3 +105,11 @@ def test_chain_of_many_links_is_one_component(spark):
     links = spark.range(1, 500).selectExpr("id as a", "id - 1 as b")
     found = linked_components(links).collect()
     assert len(found) == 500 and {r.component for r in found} == {0}
+
+
+def test_emails_compare_by_simple_case_folding(spark):
+    texts = ["\u039f\u03a3", "\u03bf\u03c2", "\u03bf\u03c3", "stra\u00dfe", "STRASSE", "\u0130x", "i\u0307x", "\u017fa", "SA"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    folded = [r[0] for r in rows.select(without_case(F.col("t"))).collect()]
+    same = [[j for j, other in enumerate(folded) if other == f] for f in folded]
+    assert same == [[0, 1, 2]] * 3 + [[3], [4], [5], [6], [7, 8], [7, 8]]

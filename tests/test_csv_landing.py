@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeledger.plans import landing
+from storeledger.plans.star import keyed_sales
 from storeledger.schemas import WIDE_COLUMNS, WIDE_NAMES
 from storeledger.sources import csv_files
 from storeledger.sources.csv_files import IngestError
@@ -246,6 +247,36 @@ def test_loads_of_several_months_at_once_all_stay(spark, data_dir, scratch):
         assert landed.count() == rows.count() and landed.select(columns).exceptAll(rows.select(columns)).isEmpty()
 
 
+def test_bad_records_count_under_the_store_in_their_fields(spark):
+    store = {"store_name": '" Paws, Ltd "', "store_city": "Ulm"}
+    good, wrong_price = _record(**store), _record(id="x", **store)
+    fields = good.split(",")
+    lines = [
+        good,
+        wrong_price,
+        good + ",one,more",
+        _record(supplier_name='"closed" too early', **store),
+        ",".join(fields[:20]),
+        _record(customer_last_name='"never closed', **store),
+    ]
+    content = HEADER + "\n" + "\n".join(lines)
+    rows = {r.store_name: r for r in landing.store_quarantine_rate_from(_files(spark, [("in/a.csv", content)])).collect()}
+    assert set(rows) == {"Paws, Ltd", None} and rows[None].store_key is None
+    assert (rows["Paws, Ltd"].delivered_records, rows["Paws, Ltd"].bad_records, rows["Paws, Ltd"].bad_share) == (4, 3, 0.75)
+    assert (rows[None].delivered_records, rows[None].bad_records) == (2, 2)
+
+
+def test_store_counts_sum_to_all_records(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    counts = landing.store_quarantine_rate(spark, folder).agg(F.sum("delivered_records"), F.sum("bad_records")).first()
+    files = landing.landing_file_counts(spark, folder).agg(F.sum("records"), F.sum("bad_records")).first()
+    assert tuple(counts) == tuple(files)
+    stores = landing.store_quarantine_rate(spark, folder).where("store_key is not null").select("store_key")
+    good, _ = csv_files.land_files(spark.read.parquet(f"{folder}/sale_files.parquet"))
+    keys = keyed_sales(good.select(*WIDE_NAMES)).select("store_key").distinct()
+    assert keys.exceptAll(stores).isEmpty()
+
+
 def test_good_plus_quarantined_equals_all_records(spark, data_dir):
     files = spark.read.parquet(f"{data_dir}/odd/sale_files.parquet")
     good, bad = csv_files.land_files(files)

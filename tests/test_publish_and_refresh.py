@@ -1,3 +1,4 @@
+import json
 import pathlib
 import threading
 from collections import Counter
@@ -6,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from storeledger.plans import refresh, star
+from storeledger.plans import documents, refresh, star
+from storeledger.plans.reports import report_tables
 from storeledger.schemas import REPORT_TABLES, STAR_TABLES, WIDE_NAMES, WIDE_SCHEMA
 from storeledger.sources.paths import create_file, read_text
 from storeledger.sources.publish import ConflictError, Output, TableStore
@@ -187,3 +189,21 @@ def test_upsert_laws(spark, data_dir):
     assert kinds <= {"inserted", "updated", "unchanged", "kept"}
     again = refresh.upsert_products(merged.drop("change"), wide)
     assert {r.change for r in again.select("change").distinct().collect()} <= {"unchanged", "kept"}
+
+
+def test_documents_give_back_the_reports(spark, data_dir, scratch):
+    store = TableStore(spark, scratch)
+    refresh.publish_star(store, read_sales_wide(spark, f"{data_dir}/odd"))
+    built = report_tables(refresh.read_star(store))
+    built["report_store_sales"] = built["report_store_sales"].withColumn("store_city", F.lit('Ul"m\r\n\u2028\u041c\\'))
+    for _ in range(2):
+        documents.publish_documents(store, built)
+    held = documents.read_documents(store)
+    assert held.select("collection", "document_id").distinct().count() == held.count()
+    for name in REPORT_TABLES:
+        rows = refresh.conform_report(name, built[name])
+        own = held.where(F.col("collection") == name)
+        assert own.count() == rows.count() > 0
+        parsed = own.select(F.from_json("document", rows.schema).alias("d")).select("d.*")
+        assert rows_of(parsed) == rows_of(rows)
+        assert set(json.loads(own.first().document)) == set(rows.columns)
