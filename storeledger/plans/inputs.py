@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.plans import star
+from storeledger.schemas import CUSTOMER, PRODUCT
 from storeledger.sources.tables import read_sales_wide, spread
 
 
@@ -36,6 +37,16 @@ class LazyStar:
     def dim_customers(self) -> DataFrame:
         return star.dim_customers(self.keyed)
 
+    @cached_property
+    def customer_identities(self) -> DataFrame:
+        """The customer dimension without age."""
+        return star.identities(self.keyed, CUSTOMER)
+
+    @cached_property
+    def product_identities(self) -> DataFrame:
+        """The product dimension without what drifts from sale to sale."""
+        return star.identities(self.keyed, PRODUCT)
+
     @cached_property
     def dim_sellers(self) -> DataFrame:
         return star.dim_sellers(self.keyed)

@@ -61,7 +61,7 @@ def report_product_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_customer_sales(spark: SparkSession, folder: str) -> DataFrame:
     s = LazyStar(spark, folder)
-    return reports.report_customer_sales(s.facts, s.dim_customers)
+    return reports.report_customer_sales(s.facts, s.customer_identities)
 
 
 def report_time_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +96,7 @@ def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per product category, NULL being its own group with its true total."""
     s = LazyStar(spark, folder)
     per_product = reports.product_totals(s.facts).join(
-        s.dim_products.select("product_key", "category"), "product_key", "left"
+        s.product_identities.select("product_key", "category"), "product_key", "left"
     )
     return per_product.groupBy(F.col("category").alias("product_category")).agg(
         F.sum("revenue").cast("double").alias("total_revenue")
@@ -117,12 +117,12 @@ def product_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     s = LazyStar(spark, folder)
-    return reports.report_customer_sales(s.facts, s.dim_customers, top=k)
+    return reports.report_customer_sales(s.facts, s.customer_identities, top=k)
 
 
 def customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Customer keys per customer country; NULL is its own group."""
-    dim = LazyStar(spark, folder).dim_customers
+    dim = LazyStar(spark, folder).customer_identities
     return dim.groupBy(F.col("country").alias("customer_country")).agg(
         F.count(F.lit(1)).alias("customer_count")
     )
@@ -130,7 +130,7 @@ def customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_average_order(spark: SparkSession, folder: str) -> DataFrame:
     s = LazyStar(spark, folder)
-    base = reports.customer_sales_base(s.facts, s.dim_customers)
+    base = reports.customer_sales_base(s.facts, s.customer_identities)
     return base.select(
         "customer_key",
         F.col("full_name").alias("customer_full_name"),

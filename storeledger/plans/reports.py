@@ -9,6 +9,9 @@ Every builder takes the fact and the dimensions it needs, so the same code
 serves a star being built lazily from the wide table and a published star.
 Builders that rank accept ``top``: when given, only rows ranked up to ``top``
 are produced, from a bounded top-k instead of a full ranking.
+
+Subtotals and ranks read the rows of a report several times. Each entity's
+totals are therefore materialised first, and sales are read only once for them.
 """
 
 from __future__ import annotations
@@ -26,9 +29,9 @@ from storeledger.operators.relational import attach_scalar, attach_subtotal
 def rank(
     df: DataFrame, order: Sequence[Column], values: Sequence[str], name: str, top: int | None = None
 ) -> DataFrame:
-    """Dense rank of ``df`` rows; a full ranking first materialises the per-entity rows once."""
+    """Dense rank of ``df`` rows, or of those up to rank ``top`` only."""
     if top is None:
-        return dense_rank(materialize(df), order, values, name)
+        return dense_rank(df, order, values, name)
     return top_dense_ranks(df, order, values, name, top)
 
 
@@ -56,7 +59,7 @@ def product_sales_base(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     products = dim_products.select(
         "product_key", "source_product_id", "name", "category", "pet_category", "brand", "rating", "reviews"
     )
-    totals = product_totals(fact).join(products, "product_key", "left")
+    totals = materialize(product_totals(fact).join(products, "product_key", "left"))
     return attach_subtotal(totals, "revenue", ["category"], "category_revenue")
 
 
@@ -99,7 +102,7 @@ def sale_totals(fact: DataFrame, key: str) -> DataFrame:
 
 def customer_sales_base(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     customers = dim_customers.select("customer_key", "source_customer_id", "first_name", "last_name", "country")
-    totals = sale_totals(fact, "customer_key").join(customers, "customer_key", "left")
+    totals = materialize(sale_totals(fact, "customer_key").join(customers, "customer_key", "left"))
     head_counts = (
         dim_customers.where(F.col("country").isNotNull())
         .groupBy("country")
@@ -178,7 +181,7 @@ def report_time_sales(fact: DataFrame) -> DataFrame:
 
 def store_sales_base(fact: DataFrame, dim_stores: DataFrame) -> DataFrame:
     stores = dim_stores.select("store_key", "name", "city", "state", "country")
-    totals = sale_totals(fact, "store_key").join(stores, "store_key", "left")
+    totals = materialize(sale_totals(fact, "store_key").join(stores, "store_key", "left"))
     with_city = attach_subtotal(totals, "revenue", ["city", "country"], "city_revenue")
     return attach_subtotal(with_city, "revenue", ["country"], "country_revenue")
 
@@ -212,7 +215,7 @@ def supplier_sales_base(fact: DataFrame, dim_suppliers: DataFrame) -> DataFrame:
         F.sum(F.col("sale_quantity").cast("bigint")).alias("quantity"),
         mean("product_price").alias("average_price"),
     )
-    joined = totals.join(suppliers, "supplier_key", "left")
+    joined = materialize(totals.join(suppliers, "supplier_key", "left"))
     return attach_subtotal(joined, "revenue", ["country"], "country_revenue")
 
 

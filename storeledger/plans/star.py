@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from storeledger.functions.dates import date_key, weekday_name
 from storeledger.functions.keys import content_key
 from storeledger.functions.text import clean_text
-from storeledger.operators.numbering import number_sales
+from storeledger.operators.numbering import materialize, number_sales
 from storeledger.operators.relational import first_by_order
 from storeledger.schemas import (
     CUSTOMER,
@@ -88,12 +88,32 @@ def fact_sales(keyed: DataFrame) -> DataFrame:
     )
 
 
+def identities(keyed: DataFrame, entity: Entity) -> DataFrame:
+    """The entity's dimension without the attributes that differ from sale to sale.
+
+    A key nearly always stands for one list of identity parts. The distinct
+    lists are found by a plain aggregate that reads no other column; only keys
+    with several lists take that of their first sale in :data:`SALE_ORDER`.
+    """
+    columns = [F.col(wide).alias(dim) for wide, dim in entity.identity]
+    found = materialize(keyed.select(entity.key, *columns).distinct())
+    shared = materialize(found.groupBy(entity.key).count().where(F.col("count") > 1).select(entity.key))
+    if not shared.isEmpty():
+        sales = keyed.join(shared, entity.key, "left_semi")
+        first = first_by_order(sales, entity.key, SALE_ORDER, list(entity.identity))
+        found = found.join(shared, entity.key, "left_anti").unionByName(first)
+    types = dict(entity.types)
+    return found.select(*[F.col(c).cast(types[c]).alias(c) if c in types else c for c in entity.columns if c in found.columns])
+
+
 def entity_dimension(keyed: DataFrame, entity: Entity) -> DataFrame:
     """One row per entity key from its first sale in :data:`SALE_ORDER`.
 
     Ties in that order go to the non-identity attributes in output order and
     then the identity parts, ascending with NULLs first.
     """
+    if not entity.attributes:
+        return identities(keyed, entity)
     values = [(wide, dim) for wide, dim, _ in entity.attributes] + list(entity.identity)
     survivors = first_by_order(keyed, entity.key, SALE_ORDER, values)
     types = dict(entity.types)

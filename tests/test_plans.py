@@ -2,8 +2,9 @@
 
 import pytest
 
-from storeledger.plans import questions, sales_analytics, star
+from storeledger.plans import questions, reports, sales_analytics, star
 from storeledger.plans.inputs import LazyStar
+from storeledger.sources.tables import read_sales_wide
 
 
 def executed(df) -> str:
@@ -32,3 +33,28 @@ def test_distributed_fact_numbering_has_no_single_partition_sort(spark, data_dir
     single = [line for line in plan.splitlines() if "SinglePartition" in line]
     assert len(single) <= 1
     assert fact.count() == fact.select("sale_key").distinct().count()
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda s: reports.report_product_sales(s.facts, s.dim_products),
+        lambda s: reports.report_customer_sales(s.facts, s.customer_identities),
+        lambda s: reports.report_store_sales(s.facts, s.dim_stores),
+        lambda s: reports.report_supplier_sales(s.facts, s.dim_suppliers, top=5),
+        lambda s: reports.report_product_quality(s.facts, s.dim_products),
+    ],
+)
+def test_reports_read_the_wide_table_twice_at_most(spark, data_dir, build):
+    wide = read_sales_wide(spark, f"{data_dir}/sf0.001")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    source = LazyStar(spark, "")
+    source.wide = wide.mapInArrow(counted, wide.schema)
+    assert build(source).count() > 0
+    assert rows_read.value <= 2 * wide.count()
