@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 #: Texts are hashed in slices of about this many bytes, to bound a task's memory.
 SLICE_BYTES = 1 << 20
@@ -100,6 +101,11 @@ def signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
+def each_text(column: pa.Array) -> Iterator[bytes | None]:
+    """The UTF-8 bytes of a column of strings, one at a time, as a batch may hold very much text."""
+    return (text.as_py() for text in column.cast(pa.binary()))
+
+
 def slices(texts: Iterable[bytes | None], slice_bytes: int = SLICE_BYTES) -> Iterator[list[bytes]]:
     """Lists of consecutive texts of about ``slice_bytes`` together; a null text counts as empty."""
     held, size = [], 0

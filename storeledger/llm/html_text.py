@@ -33,8 +33,8 @@ HIDDEN_TAGS = frozenset("head script style template noscript textarea select but
 AROUND_TAGS = frozenset("nav footer aside menu dialog".split())
 #: Words in a class or an identifier that mark such content.
 AROUND_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav|navbar|"
-    r"newsletter|notice|popup|promo|related|share|sidebar|social|sponsored|subscribe|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ads?|adsbygoogle|adverts?|advertisement|alerts?|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav|navbar|"
+    r"newsletter|notices?|notification|popup|promo|related|share|sidebar|social|sponsored|subscribe|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
 #: Names of page-wide wrappers that only say what stands beside the content, such as content-sidebar-wrap or has-sidebar.
@@ -162,6 +162,8 @@ class _Blocks(HTMLParser):
             return CLOSED if CLOSED_WORDS.search(own_names) else AROUND
         if self.region == AROUND:
             return AROUND
+        if tag == "form" and self.region == ARTICLE:  # asks for something, unless it holds an article element
+            return AROUND
         if tag == "form" or own_names != names:  # may span the page: its blocks are judged by their words and links
             return PLAIN
         return CLOSED if tag == "header" and self.region == PLAIN else self.region

@@ -66,10 +66,11 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, min_entropy:
     texts count 1. A null source is a source of its own. Repeated rows count
     each for themselves.
     """
-    names = {n: free_name(docs, n) for n in ("draw", "tokens", "mix_block", "mix_hash", "mix_place")}
-    tokens, block, key, place = (names[n] for n in ("tokens", "mix_block", "mix_hash", "mix_place"))
+    tokens, block, key, place = "tokens", "mix_block", "mix_hash", "mix_place"
     words = F.regexp_count(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-    rows = docs.withColumns({tokens: (words + 1).cast("long"), key: F.xxhash64("doc_id", "text")})
+    # Whole rows travel in a column of their own, so their names can't clash with others.
+    document = F.struct(*[docs[c] for c in docs.columns]).alias("document")
+    rows = docs.select(document, "source", (words + 1).cast("long").alias(tokens), F.xxhash64("doc_id", "text").alias(key))
     totals = materialize(rows.groupBy("source").agg(F.sum(tokens).alias("tokens"), F.count("*").alias("n")))
     exponent = mixing_exponent(totals, max_repeats, min_entropy)
     largest = totals.agg(F.max("tokens")).first()[0] or 1
@@ -96,13 +97,13 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, min_entropy:
     rows = rows.join(blocks, rows["mix_source"].eqNullSafe(blocks["block_source"]) & (rows[block] == blocks["b"]))
     times = F.col("mix_whole") + (F.col("before") + F.col(place) <= F.col("mix_rest")).cast("int")
     epoch = F.explode(F.sequence(F.lit(0), times - 1))
-    drawn = rows.select(*[rows[c] for c in docs.columns], rows["mix_source"], rows[block], rows[key], epoch.alias("mix_epoch"))
+    drawn = rows.select("document", "mix_source", block, key, epoch.alias("mix_epoch"))
     order = F.struct(
         F.col("mix_epoch").alias("epoch"),
         F.xxhash64("mix_source", block, "mix_epoch").alias("block"),
         F.xxhash64(key, "mix_epoch").alias("row"),
     )
-    return drawn.select(*[drawn[c] for c in docs.columns], order.alias(names["draw"]))
+    return drawn.select("document.*", order.alias(free_name(docs, "draw")))
 
 
 def draw_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,9 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm.columns import free_name
 from storeledger.llm.filters import hash_filter, may_hold
-from storeledger.llm.hashing import Words, mix, runs, signed, slices
+from storeledger.llm.hashing import Words, each_text, mix, runs, signed, slices
 from storeledger.operators.components import linked_components
 from storeledger.operators.numbering import materialize
 from storeledger.sources.tables import read_table
@@ -60,7 +59,7 @@ def _signature(values: np.ndarray) -> int:
 
 
 def _each_text(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
-    for texts in slices(batch.column("text").cast(pa.binary()).to_pylist()):
+    for texts in slices(each_text(batch.column("text"))):
         words = Words(texts, lower=True)
         for i in range(len(texts)):
             yield shingle_set(words.of_text(i), size)
@@ -300,12 +299,13 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     chosen = groups.groupBy("component").agg(F.min(last).alias("best")).select(
         F.col("best.doc_id").alias("best_id"), F.col("best.text_hash").alias("best_hash")
     )
-    key = free_name(docs, "text_hash")
-    rows = docs.withColumn(key, F.xxhash64("text"))
+    # Whole rows travel in a column of their own, so their names can't clash with others.
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    rows = docs.select(row, "doc_id", "text", F.xxhash64("text").alias("text_hash"))
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    same = rows["doc_id"].eqNullSafe(F.col("best_id")) & (rows[key] == F.col("best_hash"))
-    kept = rows.where(has_words).join(chosen, same, "left_semi").dropDuplicates(["doc_id", key])
-    return kept.unionByName(rows.where(~has_words)).drop(key)
+    same = rows["doc_id"].eqNullSafe(F.col("best_id")) & (rows["text_hash"] == F.col("best_hash"))
+    kept = rows.where(has_words).join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    return kept.unionByName(rows.where(~has_words)).select("row.*")
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm.hashing import Words, slices
+from storeledger.llm.hashing import Words, each_text, slices
 from storeledger.operators.numbering import materialize, number_rows
 from storeledger.session import scratch_path
 from storeledger.sources.tables import read_table
@@ -75,9 +75,10 @@ class StretchEncoder:
         self.places: dict[int, int] = {}  # a stretch's hash: where its ids begin in self.ids, and how many
         self.ids = np.zeros(0, np.uint32)
 
-    def encode(self, text: bytes) -> np.ndarray:
+    def encode(self, text: bytes, in_stretches: bool = False) -> np.ndarray:
+        """The ids of a text; ``in_stretches`` says that it is joined from short stretches, however long it is."""
         decoded = text.decode("utf-8", "replace")
-        if len(decoded) < _LONG_STRETCH or b" " in text:
+        if in_stretches or len(text) < _LONG_STRETCH:
             return np.array(self.encoding.encode(decoded, allowed_special="all"), np.uint32)
         from tokenizers import Tokenizer
 
@@ -90,7 +91,7 @@ class StretchEncoder:
         apart = (buffer[starts] == 0x20) & (sizes > 1) & (sizes < _LONG_STRETCH)
         apart &= _BEGINS_TOKEN[buffer[np.minimum(starts + 1, len(buffer) - 1)]]
         cuts = zip(starts[apart].tolist(), stops[apart].tolist(), strict=True)
-        ids = self.encode(b"".join([raw[a:b] for a, b in cuts]))
+        ids = self.encode(b"".join([raw[a:b] for a, b in cuts]), in_stretches=True)
         ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes[apart])) + 1
         single = [self.encode(raw[a:b]) for a, b in zip(starts[~apart].tolist(), stops[~apart].tolist(), strict=True)]
         lengths = np.concatenate([np.diff(ends, prepend=0), np.fromiter(map(len, single), np.int64, len(single))])
@@ -148,7 +149,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_folder: str, capacity: int = SEQ
         for batch in batches:
             row = 0
             doc_ids = batch.column(0).to_pylist()
-            for texts in slices(batch.column(1).cast(pa.binary()).to_pylist(), _TEXT_BYTES):
+            for texts in slices(each_text(batch.column(1)), _TEXT_BYTES):
                 rows = []
                 for ids in encoder.encode_texts(texts):
                     ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
@@ -246,7 +247,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     table = spark.createDataFrame(
         plan, "p_length int, p_first long, p_last long, p_each long, p_sequence long, p_offset long"
     )
-    ties = [F.col(c) for c in ("doc_id", "piece") if c in fixed.columns]
+    # In no order of their own, so that copies of a document go to different sequences where they can.
+    ties = [F.xxhash64(*[c for c in fixed.columns if c != "length"]), *[c for c in fixed.columns if c != "length"]]
     numbered = number_rows(fixed, [F.col("length"), *ties], "p_number")
     rank = F.col("p_number") - 1
     fits = (F.col("length") == F.col("p_length")) & rank.between(F.col("p_first"), F.col("p_last"))

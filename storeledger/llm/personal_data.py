@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm.columns import free_name
 from storeledger.operators.numbering import materialize
 from storeledger.session import scratch_path
 from storeledger.sources.tables import read_table
@@ -206,16 +205,18 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     length. Other columns and texts without findings are unchanged.
     """
     spans = personal_spans(docs).where((F.size("base") > 0) | (F.size("terms") > 0))
-    spans = spans.select(F.col("text_hash").alias("h"), _all_spans().alias("spans")).dropDuplicates(["h"])
-    key, held = free_name(docs, "text_hash"), free_name(docs, "personal_spans")
-    rows = docs.withColumn(key, F.xxhash64("text")).join(spans.withColumnRenamed("spans", held), F.col(key) == F.col("h"), "left")
+    spans = spans.select("text_hash", _all_spans().alias("spans")).dropDuplicates(["text_hash"])
+    # Whole rows travel in a column of their own, so their names can't clash with others.
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    rows = docs.select(row, F.col("text").cast("string"), F.xxhash64("text").alias("text_hash")).join(spans, "text_hash", "left")
     names = F.array(*[F.lit(f"<{k}>") for k in [*KINDS, TERM]])
-    text = F.when(F.col(held).isNull(), F.col("text")).otherwise(replaced(F.col("text"), F.col(held), names))
-    cleaned = rows.withColumn("text", text)
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(replaced(F.col("text"), F.col("spans"), names))
+    rows = rows.select("row", "spans", text.alias("text"))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        length = F.when(F.col(held).isNull(), F.col("n_chars")).otherwise(F.length("text"))
-        cleaned = cleaned.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+        length = F.when(F.col("spans").isNull(), F.col("row.n_chars")).otherwise(F.length("text"))
+        changed["n_chars"] = length.cast(docs.schema["n_chars"].dataType)
+    return rows.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeledger.llm.columns import free_name
-from storeledger.llm.hashing import Words, mix, runs, slices
+from storeledger.llm.hashing import Words, each_text, mix, runs, slices
 from storeledger.operators.numbering import materialize
 from storeledger.sources.tables import read_table
 
@@ -101,7 +101,7 @@ def measured(docs: DataFrame, name: str) -> DataFrame:
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [measure_texts(t) for t in slices(batch.column(place).cast(pa.binary()).to_pylist())]
+            parts = [measure_texts(t) for t in slices(each_text(batch.column(place)))]
             columns = [pa.array(np.concatenate([p[c] for p in parts] or [np.zeros(0, np.int64)]), pa.int64()) for c in COUNTS]
             struct = pa.StructArray.from_arrays(columns, names=COUNTS)
             yield pa.RecordBatch.from_arrays([*batch.columns, struct], names=[*batch.schema.names, name])

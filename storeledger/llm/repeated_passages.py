@@ -37,6 +37,8 @@ ANCHOR = 16
 BLOCK = 128
 #: Pairs of blocks that a task parses at once.
 PARSED_PAIRS = 1024
+#: Texts put together again at once, to bound a task's memory.
+KEPT_ROWS = 500
 #: Bits of the filter for shared anchors. More anchors than that let more words travel than needed, never fewer.
 ANCHOR_BITS = 1 << 26
 
@@ -91,8 +93,9 @@ def _new_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[Slice]:
         new[np.unique(hashes, return_index=True)[1]] = True
         new &= np.fromiter((h not in seen for h in hashes.tolist()), bool, len(hashes))
         seen.update(hashes.tolist())
-        hashes, at = hashes[new], 0
-        for texts in slices(batch.column("text").filter(pa.array(new)).cast(pa.binary()).to_pylist()):
+        column, at = batch.column("text").cast(pa.binary()), 0
+        found, hashes = (column[i].as_py() for i in np.flatnonzero(new).tolist()), hashes[new]
+        for texts in slices(found):
             yield Slice(texts, hashes[at : at + len(texts)])
             at += len(texts)
 
@@ -304,7 +307,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(held)], names=[*batch.schema.names, "held"])
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, KEPT_ROWS) for whole in batches for at in range(0, whole.num_rows, KEPT_ROWS)):
             rows = []
             for text, spans in zip(batch.column(1).cast(pa.binary()), batch.column(2), strict=True):
                 words = (text.as_py() or b"").split()

@@ -42,13 +42,14 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     Slots count from 0 in each shard. A null text has no bytes and is a group
     with the other null texts and the empty ones. Equal texts share a shard unless
-    their group is heavier than a bundle; then its rows are dealt out by
-    ``doc_id``. Columns other than ``doc_id`` and ``text`` are left out.
+    their group is heavier than a bundle; then its rows are dealt out one by
+    one, repeated ones too. Columns other than ``doc_id`` and ``text`` are left out.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = materialize(
         docs.select(
             "doc_id",
+            F.monotonically_increasing_id().alias("row"),
             (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
             F.xxhash64(text).alias("text_hash"),
@@ -62,7 +63,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     weight = F.greatest(*[F.col(c) / max(totals[c], 1) for c in _SIZES]) * (shards * BUNDLES)
     # At most three heavy groups for each bundle, as the weights of one dimension add up to the number of bundles.
     heavy = grouped.where(weight > 1).select(*group, F.ceil(weight).cast("long").alias("parts"))
-    own = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parts"))
+    own = F.pmod(F.xxhash64("row"), F.col("parts"))
     unit = F.struct(
         F.when(F.col("parts").isNull(), F.pmod("text_hash", F.lit(shards * BUNDLES))).otherwise(F.col("text_hash")).alias("u"),
         F.coalesce(own, F.lit(-1)).alias("part"),

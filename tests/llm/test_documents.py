@@ -3,8 +3,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from storeledger.llm import packing, personal_data, quality, sharding
+from storeledger.llm import near_duplicates, packing, personal_data, quality, sharding
 from storeledger.llm.mixing import mix_sources
 from tests.llm.conftest import odd_rows
 
@@ -78,6 +79,39 @@ def test_hot_group_of_copies_is_divided(spark):
     assert max(sizes) < 1.03 * min(sizes)
 
 
+def test_repeated_rows_are_divided(spark):
+    same = spark.createDataFrame([(7, "one text")] * 1500 + [(None, "one text")] * 1500, "doc_id long, text string")
+    counts = [r["count"] for r in sharding.shard_documents(same, shards=4).groupBy("shard").count().collect()]
+    assert len(counts) == 4 and max(counts) < 1.05 * min(counts)
+
+
+@pytest.mark.parametrize("text", [b"x " + b"\t" * 1_200_000, b"\n" * 1_200_000 + b" y", b" " * 60_000 + b"<|endoftext|>"])
+def test_very_long_white_space_is_encoded(text):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    ids = packing.StretchEncoder(folder).encode_texts([b"before", text, b"after it"])
+    assert ids[1].tolist() == exact.encode(text.decode(), add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize(
+    "stage", [quality.keep_good_documents, near_duplicates.keep_one_of_each, personal_data.without_personal_data, mix_sources]
+)
+def test_names_of_other_columns_dont_matter(spark, stage):
+    # Made-up address; the other columns have names that the operators use themselves.
+    text = " ".join(f"word{i}" for i in range(60)) + " jo@mail.example.com"
+    names = ["before", "h", "best_id", "b", "t", "order", "row", "document", "spans", "limits", "tokens", "mix_source", "text_hash"]
+    names += ["text_counts", "component", "draw", "n", "best_hash", "limit_lang", "base", "terms", "value", "Mix_Block", "block_source"]
+    plain = spark.createDataFrame([(1, text, "en", "a"), (2, text + " x", "en", "b")], "doc_id long, text string, lang string, source string")
+    docs = plain.select("*", *[F.lit(i).alias(n) for i, n in enumerate(names)])
+    found = stage(docs)
+    assert found.columns[: len(docs.columns)] == docs.columns
+    assert found.select(names).distinct().collect() == [tuple(range(len(names)))]
+    expected = stage(plain).select(plain.columns).collect()
+    assert sorted(found.select(plain.columns).collect()) == sorted(expected) != []
+
+
 def test_mixing_keeps_all_and_repeats_small_sources(spark):
     rows = [(i, "some words here", "big" if i % 5 else "small") for i in range(1000)] + [(None, None, "big")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

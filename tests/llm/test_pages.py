@@ -34,6 +34,15 @@ def test_article_in_a_page_wide_wrapper_is_kept(wrapper):
     assert main_text(f"<body><{wrapper}>{inner}</{wrapper.split()[0]}></body>", block_tree()) == "Short text."
 
 
+@pytest.mark.parametrize(
+    "other", ["form><p>Sign up for our letters today</p></form", "div class='alert'>New terms apply</div", "div class='adsbygoogle'>Buy</div"]
+)
+def test_forms_notices_and_adverts_inside_an_article_go(other):
+    assert main_text(f"<article><p>One.</p><{other}><p>Two.</p></article>", block_tree()) == "One.\nTwo."
+    held = f"<main><form><{other}><article><p>One.</p></article></form></main>"
+    assert main_text(held, block_tree()) == "One."
+
+
 @pytest.mark.parametrize("wrapper", ["form", 'div class="content-sidebar-wrap"'])
 def test_text_in_a_page_wide_wrapper_is_judged_by_its_size(wrapper):
     long = "word " * 80
