@@ -31,9 +31,10 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of small sources to reach the sources' target weights."""
+    """Repeat documents of small sources to reach the sources' target weights, in mixed order."""
     mixed = mixing.mix_sources(docs)
-    return mixed.select(*[mixed[c] for c in docs.columns])
+    draw = mixed.columns[-1]
+    return mixed.orderBy(f"{draw}.block", f"{draw}.row").drop(draw)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
