@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.llm.filters import hash_filter, may_hold
@@ -220,7 +220,7 @@ def _crossing_pairs(percent: int) -> Callable[..., Pairs]:
 
 
 def _whole_sets(nodes: DataFrame, described: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """The sketch and all shingles of the sets in ``nodes`` (id), from a new pass over the texts that may hold them."""
+    """All shingles, in order, of the sets in ``nodes`` (id), from a new pass over the texts that may hold them."""
     hashes = described.join(nodes, "id").groupBy("id").agg(F.min("text_hash").alias("text_hash")).select("text_hash")
     shared = docs.sparkSession.sparkContext.broadcast(hash_filter(hashes))
 
@@ -233,11 +233,10 @@ def _whole_sets(nodes: DataFrame, described: DataFrame, docs: DataFrame, size: i
                 if key not in seen:
                     seen.add(key)
                     shingles = pa.array([signed(values)], pa.list_(pa.int64()))
-                    sketch = pa.array([signed(values[:SKETCH])], pa.list_(pa.int64()))
-                    yield pa.RecordBatch.from_arrays([pa.array([key]), sketch, shingles], names=["id", "sketch", "shingles"])
+                    yield pa.RecordBatch.from_arrays([pa.array([key]), shingles], names=["id", "shingles"])
 
     texts = docs.where(F.col("text").isNotNull()).select("text", F.xxhash64("text").alias("text_hash"))
-    found = texts.mapInArrow(collect, "id long, sketch array<long>, shingles array<long>")
+    found = texts.mapInArrow(collect, "id long, shingles array<long>")
     return materialize(found.join(nodes, "id").dropDuplicates(["id"]))
 
 
@@ -245,19 +244,20 @@ def _confirmed(pairs: DataFrame, described: DataFrame, docs: DataFrame, size: in
     """The ``pairs`` whose whole sets are similar enough, after an estimate from the sketch of their union."""
     sets = _whole_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), described, docs, size)
 
-    def with_ends(pairs: DataFrame, column: str) -> DataFrame:
+    def with_ends(pairs: DataFrame, name: str, values: Column) -> DataFrame:
         for end in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("id").alias(end), F.col(column).alias(f"{column}_{end}")), end)
+            pairs = pairs.join(sets.select(F.col("id").alias(end), values.alias(f"{name}_{end}")), end)
         return pairs
 
     lowest = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     common = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), lowest))
     share = percent / 100
-    margin = 5 * (share * (1 - share) / SKETCH) ** 0.5
-    likely = with_ends(pairs, "sketch").where(common >= (share - margin) * F.size(lowest)).select("a", "b")
+    # At seven standard deviations, fewer than one in a hundred million pairs of just the asked similarity is lost.
+    margin = 7 * (share * (1 - share) / SKETCH) ** 0.5
+    likely = with_ends(pairs, "sketch", F.slice("shingles", 1, SKETCH)).where(common >= (share - margin) * F.size(lowest)).select("a", "b")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     either = F.size("shingles_a") + F.size("shingles_b") - both
-    return with_ends(likely, "shingles").where(100 * both >= percent * either).select("a", "b")
+    return with_ends(likely, "shingles", F.col("shingles")).where(100 * both >= percent * either).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
