@@ -296,16 +296,17 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     """
     groups = near_duplicate_groups(docs, size, percent).where(F.col("component").isNotNull())
     last = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    chosen = groups.groupBy("component").agg(F.min(last).alias("best")).select(
-        F.col("best.doc_id").alias("best_id"), F.col("best.text_hash").alias("best_hash")
-    )
+    # Plain columns that say which row is meant. The join and the removal of repeated rows deal by them, so texts are shuffled once.
+    named = [F.coalesce("doc_id", F.lit(0)).alias("named"), F.col("doc_id").isNull().alias("unnamed"), F.col("text_hash")]
+    which = ["named", "unnamed", "text_hash"]
+    chosen = groups.groupBy("component").agg(F.min(last).alias("best")).select("best.doc_id", "best.text_hash").select(*named)
     # Whole rows travel in a column of their own, so their names can't clash with others.
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
-    rows = docs.select(row, "doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    same = rows["doc_id"].eqNullSafe(F.col("best_id")) & (rows["text_hash"] == F.col("best_hash"))
-    kept = rows.where(has_words).join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text_hash"])
-    return kept.unionByName(rows.where(~has_words)).select("row.*")
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)).alias("has_words")
+    rows = docs.select(row, F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), has_words)
+    rows = rows.select("row", "has_words", *named)
+    kept = rows.where("has_words").join(chosen, which, "left_semi").dropDuplicates(which)
+    return kept.select("row.*").unionByName(rows.where("not has_words").select("row.*"))
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

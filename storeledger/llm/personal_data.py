@@ -208,9 +208,10 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     spans = spans.select("text_hash", _all_spans().alias("spans")).dropDuplicates(["text_hash"])
     # Whole rows travel in a column of their own, so their names can't clash with others.
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
-    rows = docs.select(row, F.col("text").cast("string"), F.xxhash64("text").alias("text_hash")).join(spans, "text_hash", "left")
+    rows = docs.select(row, F.xxhash64("text").alias("text_hash")).join(spans, "text_hash", "left")
     names = F.array(*[F.lit(f"<{k}>") for k in [*KINDS, TERM]])
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(replaced(F.col("text"), F.col("spans"), names))
+    given = F.col("row.text").cast("string")
+    text = F.when(F.col("spans").isNull(), given).otherwise(replaced(given, F.col("spans"), names))
     rows = rows.select("row", "spans", text.alias("text"))
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
