@@ -31,10 +31,12 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of small sources to reach the sources' target weights, in mixed order."""
+    """Repeat documents of small sources to reach the sources' target weights.
+
+    The order of the mixture isn't kept, as packing places documents by their length.
+    """
     mixed = mixing.mix_sources(docs)
-    draw = mixed.columns[-1]
-    return mixed.orderBy(f"{draw}.block", f"{draw}.row").drop(draw)
+    return mixed.drop(mixed.columns[-1])
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
