@@ -3,8 +3,8 @@
 Each text is measured once. For every language and source, a quantile sketch
 of each measure is a count per logarithmic bucket, so sketches merge by adding
 counts and any order of merging gives the same result. A text is rejected where
-a measure lies far beyond the middle of its group. Groups with few texts borrow
-the merged sketch of their language, or that of the whole corpus.
+a measure lies far above the upper quantile of its group. The fewer texts a group
+has, the more its limits lean on those of its language, and these on the corpus.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from storeledger.sources.tables import read_table
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-#: Measures by which a text may be rejected, with the least spread that is assumed around a group's median.
+#: Measures by which a text may be rejected, with the least spread that is assumed above a group's median.
 SPREADS = {
     "symbol_share": 0.02,
     "mark_share": 0.03,
@@ -34,10 +34,12 @@ SPREADS = {
     "duplicate_line_share": 0.1,
     "bar_share": 0.03,
 }
-#: How many spreads above the median a measure may lie.
+#: Limits start from this quantile, so up to 15 % of odd texts in a group don't raise them.
+UPPER = 0.85
+#: How many spreads (from the median to that quantile) above it a measure may lie.
 TOLERANCE = 5.0
-#: Texts that a group needs for thresholds of its own.
-MIN_GROUP = 200
+#: A group with this many texts draws its limits half from its own sketch and half from the wider group.
+BORROWED_TEXTS = 200
 #: Buckets of the sketches grow by this factor, so a quantile is off by 1 % at most.
 GROWTH = 1.02
 
@@ -131,13 +133,17 @@ def failed_base(counts: str) -> Column:
 
 
 def _sketches(measures: DataFrame, counts: str) -> DataFrame:
-    """Texts per logarithmic bucket of each measure: by language and source, by language, and overall."""
+    """Texts per logarithmic bucket of each measure: by language and source, by language, and overall.
+
+    Texts that fail the base rules are left out, so they don't shape the limits.
+    """
     each = F.explode(F.array(*[F.struct(F.lit(k).alias("measure"), v.alias("value")) for k, v in shares(counts).items()]))
     # Values up to 0.001 share the lowest bucket.
     bucket = F.when(F.col("m.value") > 1e-3, F.ceil(F.log(F.col("m.value") / 1e-3) / np.log(GROWTH))).otherwise(0)
     by = ["lang", "source", "measure", "bucket"]
     own = (
-        measures.select("lang", "source", each.alias("m"))
+        measures.where(~failed_base(counts))
+        .select("lang", "source", each.alias("m"))
         .select("lang", "source", "m.measure", bucket.cast("int").alias("bucket"))
         .groupBy(*by)
         .agg(F.count(F.lit(1)).alias("n"))
@@ -151,7 +157,7 @@ def _sketches(measures: DataFrame, counts: str) -> DataFrame:
 
 
 def _limits(sketches: DataFrame) -> DataFrame:
-    """For each group with enough texts, the highest value allowed of each measure."""
+    """For each group, its number of texts and the highest value that its own sketch allows of each measure."""
     group = ["level", "lang", "source", "measure"]
     whole = Window.partitionBy(*group)
     seen = F.sum("n").over(whole.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -164,21 +170,26 @@ def _limits(sketches: DataFrame) -> DataFrame:
     spread = F.element_at(F.create_map(*[F.lit(x) for pair in SPREADS.items() for x in pair]), F.col("measure"))
     return (
         ranked.groupBy(*group, "texts")
-        .agg(quantile(0.5).alias("middle"), quantile(0.05).alias("low"))
-        .where((F.col("texts") >= MIN_GROUP) | (F.col("level") == 0))
-        .withColumn("limit", F.col("middle") + TOLERANCE * F.greatest(F.col("middle") - F.col("low"), spread))
-        .groupBy("level", "lang", "source")
+        .agg(quantile(0.5).alias("middle"), quantile(UPPER).alias("upper"))
+        .withColumn("limit", F.col("upper") + TOLERANCE * F.greatest(F.col("upper") - F.col("middle"), spread))
+        .groupBy("level", "lang", "source", "texts")
         .pivot("measure", list(SPREADS))
         .agg(F.first("limit"))
     )
 
 
+def _leaning(own: str, texts: str, wider: Column) -> Column:
+    """A group's own limit, drawn towards the wider group's in proportion to how few texts it has."""
+    share = F.col(texts) / (F.col(texts) + BORROWED_TEXTS)
+    return F.coalesce(wider * F.pow(F.col(own) / wider, share), wider)
+
+
 def group_limits(measures: DataFrame, counts: str) -> DataFrame:
-    """Limits for every language and source in ``measures``, from the narrowest group with enough texts."""
+    """Limits for every language and source in ``measures``."""
     limits = materialize(_limits(_sketches(measures, counts)))
 
     def at(level: int) -> DataFrame:
-        names = [F.col(k).alias(f"{k}_{level}") for k in SPREADS]
+        names = [F.col(k).alias(f"{k}_{level}") for k in ("texts", *SPREADS)]
         return limits.where(F.col("level") == level).select(F.col("lang").alias("l"), F.col("source").alias("s"), *names)
 
     groups = measures.select("lang", "source").distinct()
@@ -186,15 +197,15 @@ def group_limits(measures: DataFrame, counts: str) -> DataFrame:
     joined = groups.join(own, groups.lang.eqNullSafe(own.l) & groups.source.eqNullSafe(own.s), "left").drop("l", "s")
     joined = joined.join(language, joined.lang.eqNullSafe(language.l), "left").drop("l")
     corpus = limits.where(F.col("level") == 0).first()  # one row
+
+    def limit(measure: str) -> Column:
+        overall = F.lit(corpus[measure] if corpus else None).cast("double")
+        return _leaning(f"{measure}_2", "texts_2", _leaning(f"{measure}_1", "texts_1", overall))
+
     return joined.select(
         F.col("lang").alias("limit_lang"),
         F.col("source").alias("limit_source"),
-        F.struct(
-            *[
-                F.coalesce(f"{k}_2", f"{k}_1", F.lit(corpus[k] if corpus else None).cast("double")).alias(k)
-                for k in SPREADS
-            ]
-        ).alias("limits"),
+        F.struct(*[limit(k).alias(k) for k in SPREADS]).alias("limits"),
     )
 
 

@@ -37,7 +37,8 @@ HOST_RULES = [
 ]
 
 #: Made-up URLs, labelled by what their names offer: gambling, pills, advertising and link farms are blocked. Domains,
-#: languages and everyday words stand on both sides, so that they decide nothing.
+#: languages and everyday words stand on both sides, so that they decide nothing. Some words tell only together: a
+#: pharmacy or an online school is fine, an online pharmacy isn't.
 LABELLED_URLS = [
     ("block", "https://casino-royal.example.com/en/slots"),
     ("block", "http://www.casino-bonus.example.org/de/712"),
@@ -59,6 +60,25 @@ LABELLED_URLS = [
     ("block", "http://www.link-spam.example.net/fr/8"),
     ("block", "https://spam-mail.example.com/de/list.html"),
     ("block", "http://blog.seo-spam.example.org/es/29"),
+    ("block", "https://online-pharmacy.example.com/en/30"),
+    ("block", "http://www.my-online-pharmacy.example.org/de/basket"),
+    ("block", "https://pharmacy-online.example.net/es/6.html"),
+    ("block", "https://quick-loan.example.net/en/apply"),
+    ("block", "http://m.quick-cash-loan.example.com/fr/11"),
+    ("block", "https://loan-quick.example.org/de/rates.html"),
+    ("block", "https://adult-chat.example.org/en/rooms"),
+    ("block", "http://www.adult-video-chat.example.net/fr/2"),
+    ("block", "https://chat-adult.example.com/es/live.html"),
+    ("allow", "https://town-pharmacy.example.com/en/hours"),
+    ("allow", "http://www.night-pharmacy.example.net/de/3"),
+    ("allow", "https://quick-recipes.example.org/fr/soup.html"),
+    ("allow", "http://m.quick-repairs.example.com/es/9"),
+    ("allow", "https://book-loan.example.net/en/desk"),
+    ("allow", "http://www.tool-loan.example.org/de/14"),
+    ("allow", "https://adult-education.example.com/fr/courses.html"),
+    ("allow", "http://blog.adult-swimming.example.net/es/21"),
+    ("allow", "https://family-chat.example.org/en/meet"),
+    ("allow", "http://m.garden-chat.example.com/de/52"),
     *(
         ("allow", f"https://{host}.example.{domain}/{language}/{page}")
         for domain in ("com", "net", "org")
@@ -73,7 +93,7 @@ LABELLED_URLS = [
 ]
 
 #: A token combination needs this share of the labelled URLs (three of them), and this share of its own URLs with one verdict.
-MIN_SUPPORT = 0.05
+MIN_SUPPORT = 0.035
 MIN_CONFIDENCE = 0.95
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -136,9 +156,10 @@ def mined_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confi
     return kept.join(rarest, "tokens")
 
 
-def judge_urls(pages: DataFrame, rules: list[HostRule]) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[HostRule], labels: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of each row of ``pages``.
 
+    ``labels`` has labelled URLs (``verdict`` block or allow, ``url``), ``LABELLED_URLS`` by default.
     ``rule`` is null where no host rule fits; then a mined rule can block the
     URL, and one that no rule fits is allowed, as is a null URL.
     Repeated rows are judged alike; other columns are left out.
@@ -151,8 +172,9 @@ def judge_urls(pages: DataFrame, rules: list[HostRule]) -> DataFrame:
         longest_rule(host, path, rules, "verdict").alias("listed"),
         url_tokens(host, path).alias("tokens"),
     )
-    labelled = pages.sparkSession.createDataFrame(LABELLED_URLS, "verdict string, url string")
-    labelled = labelled.select("verdict", url_tokens(url_host(F.col("url")), url_path(F.col("url"))).alias("tokens"))
+    if labels is None:
+        labels = pages.sparkSession.createDataFrame(LABELLED_URLS, "verdict string, url string")
+    labelled = labels.select("verdict", url_tokens(url_host(F.col("url")), url_path(F.col("url"))).alias("tokens"))
     # What no combination blocks is allowed anyway; one that allows would only outvote a telling word by being common.
     mined = materialize(mined_rules(labelled).where(F.col("mined") == "block"))
     index = mined.withColumnRenamed("tokens", "needed")

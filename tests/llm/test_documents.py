@@ -163,3 +163,15 @@ def test_empty_table(spark, no_documents):
     assert mix_sources(no_documents).collect() == []
     assert quality.keep_good_documents(no_documents).collect() == []
     assert personal_data.without_personal_data(no_documents).collect() == []
+
+
+def test_groups_with_other_habits_have_other_limits(spark):
+    # Made-up texts: one source writes a "$" in a third of its words, the other hardly ever.
+    def text(seed: int, dollars: int) -> str:
+        return " ".join(f"{'$' if i < dollars else ''}w{seed}x{i}" for i in range(90))
+
+    rows = [(i, text(i, 20 + i % 20), "en", "prices") for i in range(300)] + [(i + 300, text(i, 0), "en", "prose") for i in range(300)]
+    rows += [(600, text(600, 40), "en", "prices"), (601, text(601, 40), "en", "prose"), (602, text(602, 40), "en", "new")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    rejected = {r.doc_id for r in quality.document_quality(docs).where("NOT kept").collect()}
+    assert rejected == {601}

@@ -79,3 +79,20 @@ def test_host_rules_say_nothing_about_other_urls(spark):
     pages = spark.createDataFrame(list(enumerate(urls + clean + bad)), "page_id long, url string")
     verdicts = [r.verdict for r in judge_urls(pages, HOST_RULES).orderBy("page_id").collect()]
     assert verdicts == ["block"] * 60 + ["allow"] * len(clean) + ["block"] * 2
+
+
+def test_words_that_tell_only_together(spark):
+    hosts = ["online-pharmacy", "pharmacy", "online-school", "quick-loan", "quick-soup", "my-loan"]
+    pages = spark.createDataFrame([(i, f"https://{h}.example.org/en/{i}") for i, h in enumerate(hosts)], "page_id long, url string")
+    verdicts = [r.verdict for r in judge_urls(pages, HOST_RULES).orderBy("page_id").collect()]
+    assert verdicts == ["block", "allow", "allow", "block", "allow", "allow"]
+
+
+def test_rules_come_from_the_given_labels(spark):
+    # Made-up labels: only "red" and "fish" together are blocked.
+    names = [("block", "red-fish"), ("allow", "red-bird"), ("allow", "blue-fish"), ("allow", "blue-bird")]
+    labels = spark.createDataFrame([(v, f"http://{n}.example.org/{i}") for v, n in names for i in range(5)], "verdict string, url string")
+    urls = ["http://red-fish.example.org/9", "http://red.example.org/9", "http://fish.example.org/", "http://casino.example.org/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = [r.verdict for r in judge_urls(pages, HOST_RULES, labels).orderBy("page_id").collect()]
+    assert verdicts == ["block", "allow", "allow", "allow"]
