@@ -25,7 +25,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.sources.paths import create_file, hadoop_path, highest_number, read_text
+from storeledger.sources.paths import create_file, hadoop_path, highest_number, matching_paths, read_text
 
 
 class ConflictError(RuntimeError):
@@ -55,6 +55,11 @@ def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    found, fs = hadoop_path(spark, path)
+    return fs.makeQualified(found).toString()
+
+
 class TableStore:
     """Tables published under ``root``.
 
@@ -156,5 +161,18 @@ class TableStore:
             body = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
             self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {body}")
 
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier runs and intermediate data that no current table reads."""
+        used = set()
+        for path in matching_paths(self.spark, f"{self.root}/*/_commits"):
+            namespace = path.rsplit("/", 2)[1]
+            used |= {_qualified(self.spark, p) for paths, _ in self.current(namespace).values() for p in paths}
+        return [
+            path
+            for kind in ("_runs", "_staging")
+            for path in matching_paths(self.spark, f"{self.root}/*/{kind}/*/*")
+            if path not in used
+        ]
+
     def list_tables(self, namespace: str) -> list[str]:
         return sorted(self.current(namespace))
