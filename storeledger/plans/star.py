@@ -7,7 +7,7 @@ only the columns it needs after Catalyst prunes the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.functions.dates import date_key, weekday_name
@@ -61,17 +61,9 @@ def sales_facts(keyed: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales(keyed: DataFrame) -> DataFrame:
-    """The sales fact: one row per wide row, numbered 1..n in :data:`SALE_ORDER`.
-
-    Every fact column is a function of the ordering columns, so rows tied on
-    the whole order are identical and any numbering among them gives the same
-    table.
-    """
-    ordered = keyed.select(*SALE_ORDER)
-    numbered = number_sales(ordered, SALE_ORDER, "sale_key")
-    return numbered.select(
-        "sale_key",
+def fact_values() -> list[Column | str]:
+    """The columns of the sales fact but its number, from keyed sales."""
+    return [
         F.col("id").alias("source_row_id"),
         date_key(F.col("sale_date")).alias("date_key"),
         "customer_key",
@@ -85,7 +77,19 @@ def fact_sales(keyed: DataFrame) -> DataFrame:
         F.col("sale_quantity").cast("int").alias("sale_quantity"),
         F.col("sale_total_price").cast("decimal(12,2)").alias("sale_total_price"),
         F.col("product_price").cast("decimal(12,2)").alias("product_price"),
-    )
+    ]
+
+
+def fact_sales(keyed: DataFrame) -> DataFrame:
+    """The sales fact: one row per wide row, numbered 1..n in :data:`SALE_ORDER`.
+
+    Every fact column is a function of the ordering columns, so rows tied on
+    the whole order are identical and any numbering among them gives the same
+    table.
+    """
+    ordered = keyed.select(*SALE_ORDER)
+    numbered = number_sales(ordered, SALE_ORDER, "sale_key")
+    return numbered.select("sale_key", *fact_values())
 
 
 def identities(keyed: DataFrame, entity: Entity) -> DataFrame:
@@ -166,6 +170,11 @@ def star_tables(wide: DataFrame, keyed: DataFrame | None = None) -> dict[str, Da
     the seven tables read it instead of cleaning and hashing again.
     """
     keyed = keyed_sales(wide) if keyed is None else keyed
+    return dimensions(keyed) | {"fact_sales": fact_sales(keyed)}
+
+
+def dimensions(keyed: DataFrame) -> dict[str, DataFrame]:
+    """The six dimensions, keyed by published name."""
     return {
         "dim_customers": dim_customers(keyed),
         "dim_sellers": dim_sellers(keyed),
@@ -173,6 +182,4 @@ def star_tables(wide: DataFrame, keyed: DataFrame | None = None) -> dict[str, Da
         "dim_stores": dim_stores(keyed),
         "dim_suppliers": dim_suppliers(keyed),
         "dim_dates": dim_dates(keyed),
-        "fact_sales": fact_sales(keyed),
     }
-
