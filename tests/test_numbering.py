@@ -96,3 +96,16 @@ def test_numbering_of_empty_input(spark):
     df = spark.createDataFrame([], "a int")
     assert number_rows(df, [F.col("a")], "n").count() == 0
     assert dense_rank(df, [F.col("a")], ["a"], "r").count() == 0
+
+
+def test_number_sales_moves_each_row_once(spark, monkeypatch):
+    plans = []
+
+    def write(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return numbering.materialize(df)
+
+    monkeypatch.setattr(numbering, "write_compressed", write, raising=False)
+    df = spark.range(50).selectExpr("id % 7 a", "string(id) b")
+    assert number_sales(df, ["a", "b"], "n").count() == 50
+    assert [plan.count("Exchange") for plan in plans] == [1]
