@@ -207,3 +207,16 @@ def test_documents_give_back_the_reports(spark, data_dir, scratch):
         parsed = own.select(F.from_json("document", rows.schema).alias("d")).select("d.*")
         assert rows_of(parsed) == rows_of(rows)
         assert set(json.loads(own.first().document)) == set(rows.columns)
+
+
+def test_star_takes_little_room(spark, scratch):
+    known = {"id": F.col("id").cast("int"), "sale_customer_id": F.col("id").cast("int"), "sale_product_id": F.col("id").cast("int")}
+    columns = [known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in WIDE_SCHEMA]
+    wide = spark.range(20_000, numPartitions=8).select(*columns)
+    store = TableStore(spark, scratch)
+    refresh.publish_star(store, wide)
+    # Each row has two keys of its own, with 32 bytes that no codec shortens.
+    fact = store.current(refresh.STAR)["fact_sales"][0][0]
+    assert sum(f.stat().st_size for f in pathlib.Path(fact).rglob("*.parquet")) < 100 * 20_000
+    # There's no further copy of the sales.
+    assert not pathlib.Path(scratch, refresh.STAR, "_staging").exists()
