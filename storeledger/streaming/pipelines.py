@@ -8,12 +8,13 @@ final tables equal those of one uninterrupted run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.keys import content_key
 from storeledger.functions.text import clean_text
-from storeledger.operators.relational import attach_scalar
+from storeledger.operators.numbering import materialize
+from storeledger.operators.relational import attach_scalar, first_by_order
 from storeledger.schemas import STORE, WIDE_COLUMNS, WIDE_NAMES, WIDE_SCHEMA, ddl
 from storeledger.session import scratch_path
 from storeledger.sources import csv_files
@@ -27,6 +28,8 @@ DAILY_DDL = "store_key string, sale_date date, revenue decimal(22,2), orders big
 LATE_DDL = "batch_id bigint, dropped_late bigint"
 # A record is dropped when its day is more than this many days before the latest day seen earlier.
 CLOSE_AFTER_DAYS = 7
+# A batch costs seconds whatever it holds, so waiting deliveries are taken together.
+FILES_PER_BATCH = 1000
 
 
 def _run(stream_writer, checkpoint: str) -> None:
@@ -81,10 +84,10 @@ def monthly_result(sink: EpochSink) -> DataFrame:
 
 
 def delivery_stream(spark: SparkSession, deliveries: str) -> DataFrame:
-    """Deliveries (path, arrived_at, content) as files appear in ``deliveries``, one file per batch, oldest first."""
+    """Deliveries (path, arrived_at, content) as files appear in ``deliveries``, oldest first."""
     return (
         spark.readStream.schema(SALE_FILES_DDL)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .option("latestFirst", "false")
         .parquet(deliveries)
     )
@@ -104,6 +107,7 @@ def landing_stream(spark: SparkSession, deliveries: str, out: str, checkpoint: s
             F.col("source_path").alias("path")
         )
         fresh = csv_files.csv_deliveries(batch).join(earlier, "path", "left_anti")
+        fresh = first_by_order(fresh, "path", ["arrived_at"], [(c, c) for c in ("arrived_at", "content")])
         good, bad = csv_files.land_files(fresh)
         return {"good": good, "quarantine": bad, "files": fresh.select(F.col("path").alias("source_path"))}
 
@@ -125,9 +129,9 @@ def daily_store_revenue_stream(
 ) -> tuple[DataFrame, DataFrame]:
     """Daily revenue per store from arriving deliveries, closing days a week behind.
 
-    Files arrive one per micro-batch. A record is late, and dropped, when its
-    sale day is more than ``close_after_days`` before the latest sale day of
-    the files that arrived earlier; days that far behind are closed. The
+    A record is late, and dropped, when its sale day is more than
+    ``close_after_days`` before the latest sale day of the files that arrived
+    earlier, be it in the same batch; days that far behind are closed. The
     latest day seen is kept per epoch in the exactly-once sink, so the rule
     holds across restarts. (Spark's own watermark judges late rows one batch
     later than this rule and is only guaranteed in one direction, so it is
@@ -136,15 +140,22 @@ def daily_store_revenue_stream(
     sink = EpochSink(spark, out)
 
     def build(batch: DataFrame, epoch: int) -> dict[str, DataFrame]:
-        good, _ = csv_files.land_files(batch)
-        events = (
-            clean_text(good.select(*WIDE_NAMES))
-            .where(F.col("sale_date").isNotNull())
-            .select(content_key(*STORE.identity_columns).alias("store_key"), "sale_date", "sale_total_price")
+        file = F.struct("arrived_at", "source_path").alias("file")
+        good = csv_files.parse_files(batch).where(F.col("problem").isNull() & F.col("sale_date").isNotNull())
+        events = materialize(
+            clean_text(good.select(*WIDE_NAMES, file)).select(
+                "file", content_key(*STORE.identity_columns).alias("store_key"), "sale_date", "sale_total_price"
+            )
         )
         earlier = sink.read("days_seen", "latest_day date").where(F.col("epoch") < epoch)
-        horizon = earlier.agg(F.date_sub(F.max("latest_day"), close_after_days).alias("horizon"))
-        judged = attach_scalar(events, horizon).withColumn(
+        # A row for each file of the batch.
+        files = events.groupBy("file").agg(F.max("sale_date").alias("latest_day"))
+        before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+        files = attach_scalar(files, earlier.agg(F.max("latest_day").alias("seen"))).select(
+            F.col("file").alias("__file"),
+            F.date_sub(F.greatest("seen", F.max("latest_day").over(before)), close_after_days).alias("horizon"),
+        )
+        judged = events.join(F.broadcast(files), F.col("file").eqNullSafe(F.col("__file"))).withColumn(
             "late", F.coalesce(F.col("sale_date") < F.col("horizon"), F.lit(False))
         )
         kept = judged.where(~F.col("late")).groupBy("store_key", "sale_date").agg(
