@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storeledger.functions.keys import content_key
 from storeledger.functions.text import clean_text
-from storeledger.operators.numbering import materialize
+from storeledger.operators.numbering import materialize, write_compressed
 from storeledger.operators.relational import attach_scalar, first_by_order
 from storeledger.schemas import STORE, WIDE_COLUMNS, WIDE_NAMES, WIDE_SCHEMA, ddl
 from storeledger.session import scratch_path
@@ -98,7 +98,7 @@ def landing_stream(spark: SparkSession, deliveries: str, out: str, checkpoint: s
 
     Paths already landed by an earlier committed epoch are skipped, so a
     delivery repeated under the same path does not land twice; identical
-    content under a new path lands again. Returns (good, quarantined).
+    content under a new path lands again. Records are parsed once. Returns (good, quarantined).
     """
     sink = EpochSink(spark, out)
 
@@ -108,7 +108,7 @@ def landing_stream(spark: SparkSession, deliveries: str, out: str, checkpoint: s
         )
         fresh = csv_files.csv_deliveries(batch).join(earlier, "path", "left_anti")
         fresh = first_by_order(fresh, "path", ["arrived_at"], [(c, c) for c in ("arrived_at", "content")])
-        good, bad = csv_files.land_files(fresh)
+        good, bad = csv_files.split_parsed(write_compressed(csv_files.parse_files(fresh)))
         return {"good": good, "quarantine": bad, "files": fresh.select(F.col("path").alias("source_path"))}
 
     _run(delivery_stream(spark, deliveries).writeStream.foreachBatch(batch_writer(sink, build)), checkpoint)
