@@ -58,3 +58,10 @@ def test_reports_read_the_wide_table_twice_at_most(spark, data_dir, build):
     source.wide = wide.mapInArrow(counted, wide.schema)
     assert build(source).count() > 0
     assert rows_read.value <= 2 * wide.count()
+
+
+@pytest.mark.parametrize("query", ["pet_category_sales", "revenue_cube", "category_month_pivot"])
+def test_category_reports_dont_read_what_drifts_from_sale_to_sale(spark, data_dir, query):
+    plan = getattr(sales_analytics, query)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "product_description" not in plan
+    assert "product_rating" not in plan
