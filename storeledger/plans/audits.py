@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storeledger.operators.relational import mark_copies
 from storeledger.plans.inputs import LazyStar
 from storeledger.schemas import ENTITIES, WIDE_NAMES
 from storeledger.session import scratch_path
@@ -83,8 +84,12 @@ def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_sale_rows_from(wide: DataFrame) -> DataFrame:
-    """Rows occurring more than once (all 50 columns equal, NULL equal to NULL), with their count."""
-    grouped = wide.groupBy(*WIDE_NAMES).agg(F.count(F.lit(1)).alias("copies"))
+    """Rows occurring more than once (all 50 columns equal, NULL equal to NULL), with their count.
+
+    Only rows that may have a copy are grouped.
+    """
+    marked = mark_copies(wide.select(*WIDE_NAMES), "copied")
+    grouped = marked.where("copied").groupBy(*WIDE_NAMES).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.where(F.col("copies") > 1)
 
 
