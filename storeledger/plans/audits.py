@@ -98,8 +98,10 @@ def duplicate_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicate_sales_wide_from(wide: DataFrame) -> DataFrame:
-    """One row per distinct wide row; copies collapse map-side before the shuffle."""
-    return wide.select(*WIDE_NAMES).distinct()
+    """One row per distinct wide row. Rows that surely have no copy stay where they are."""
+    marked = mark_copies(wide.select(*WIDE_NAMES), "copied")
+    single, copied = (marked.where(kind).drop("copied") for kind in ("not copied", "copied"))
+    return single.unionByName(copied.distinct())
 
 
 def publish_deduplicated(store: TableStore, wide: DataFrame) -> DataFrame:

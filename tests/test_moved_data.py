@@ -1,6 +1,12 @@
 """What moves between tasks: digests instead of whole sales, and keys as bytes."""
 
 from storeledger.operators.relational import mark_copies
+from storeledger.plans import audits
+from storeledger.schemas import WIDE_NAMES, WIDE_SCHEMA
+
+
+def sale(**values):
+    return tuple(values.get(name) for name in WIDE_NAMES)
 
 
 def test_rows_with_a_copy_are_marked(spark):
@@ -8,3 +14,17 @@ def test_rows_with_a_copy_are_marked(spark):
     marked = mark_copies(spark.createDataFrame(rows, "n int, word string"), "copied")
     found = sorted((tuple(r) for r in marked.collect()), key=str)
     assert found == sorted([(n, word, (n, word) in rows[:4]) for n, word in rows], key=str)
+
+
+def test_only_copies_are_grouped(spark, monkeypatch):
+    rows = [sale(id=1, store_city="Oslo")] * 3 + [sale(id=i) for i in range(2, 20)] + [sale()] * 2
+    wide = spark.createDataFrame(rows, WIDE_SCHEMA)
+    marked = []
+    monkeypatch.setattr(audits, "mark_copies", lambda *a: marked.append(mark_copies(*a)) or marked[-1])
+    assert {(r.id, r.store_city, r.copies) for r in audits.duplicate_sale_rows_from(wide).collect()} == {
+        (1, "Oslo", 3),
+        (None, None, 2),
+    }
+    kept = audits.deduplicate_sales_wide_from(wide)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, wide.distinct().collect()))
+    assert [m.where("copied").count() for m in marked] == [5, 5]
