@@ -1,8 +1,8 @@
 """What moves between tasks: digests instead of whole sales, and keys as bytes."""
 
 from storeledger.operators.relational import mark_copies
-from storeledger.plans import audits
-from storeledger.schemas import WIDE_NAMES, WIDE_SCHEMA
+from storeledger.plans import audits, star
+from storeledger.schemas import ENTITIES, PRODUCT, WIDE_NAMES, WIDE_SCHEMA
 
 
 def sale(**values):
@@ -28,3 +28,15 @@ def test_only_copies_are_grouped(spark, monkeypatch):
     kept = audits.deduplicate_sales_wide_from(wide)
     assert sorted(map(str, kept.collect())) == sorted(map(str, wide.distinct().collect()))
     assert [m.where("copied").count() for m in marked] == [5, 5]
+
+
+def test_first_sale_of_equal_sales_has_the_lowest_key(spark, monkeypatch):
+    cities = ["Oslo", "Bergen", "Turku", "Vaasa"]
+    rows = [sale(id=1, product_name="Bowl", store_city=c, product_description=c) for c in cities]
+    keyed = star.keyed_sales(spark.createDataFrame(rows, WIDE_SCHEMA))
+    orders, first_by_order = [], star.first_by_order
+    monkeypatch.setattr(star, "first_by_order", lambda *a: orders.append(a[2]) or first_by_order(*a))
+    product = star.dim_products(keyed).first()
+    assert product.description == keyed.orderBy("store_key").first().store_city
+    assert product.product_key == keyed.first().product_key
+    assert not {e.key for e in ENTITIES if e != PRODUCT} & set(orders[0])
