@@ -1,7 +1,10 @@
 """What moves between tasks: digests instead of whole sales, and keys as bytes."""
 
+from pyspark.sql import functions as F
+
 from storeledger.operators.relational import mark_copies
-from storeledger.plans import audits, star
+from storeledger.plans import audits, reports, star
+from storeledger.plans.inputs import LazyStar
 from storeledger.schemas import ENTITIES, PRODUCT, WIDE_NAMES, WIDE_SCHEMA
 
 
@@ -40,3 +43,14 @@ def test_first_sale_of_equal_sales_has_the_lowest_key(spark, monkeypatch):
     assert product.description == keyed.orderBy("store_key").first().store_city
     assert product.product_key == keyed.first().product_key
     assert not {e.key for e in ENTITIES if e != PRODUCT} & set(orders[0])
+
+
+def test_reports_keep_keys_as_bytes_until_they_are_done(spark, data_dir, monkeypatch):
+    lazy = LazyStar(spark, f"{data_dir}/sf0.001")
+    kept, materialize = [], reports.materialize
+    monkeypatch.setattr(reports, "materialize", lambda df: kept.append(df.schema) or materialize(df))
+    built = reports.report_tables(star.dimensions(lazy.keyed) | {"fact_sales": lazy.facts})
+    assert kept and all(schema[name].dataType.typeName() == "binary" for schema in kept for name in schema.names if name.endswith("_key"))
+    keys = lazy.facts.select("product_key").distinct()
+    assert built["report_product_sales"].select("product_key").exceptAll(keys).isEmpty()
+    assert built["report_product_sales"].where(F.length("product_key") == 64).count() == keys.count()
