@@ -1,9 +1,10 @@
 """What moves between tasks: digests instead of whole sales, and keys as bytes."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from storeledger.operators.relational import mark_copies
-from storeledger.plans import audits, reports, star
+from storeledger.plans import audits, customers, reports, star
 from storeledger.plans.inputs import LazyStar
 from storeledger.schemas import ENTITIES, PRODUCT, WIDE_NAMES, WIDE_SCHEMA
 
@@ -54,3 +55,11 @@ def test_reports_keep_keys_as_bytes_until_they_are_done(spark, data_dir, monkeyp
     keys = lazy.facts.select("product_key").distinct()
     assert built["report_product_sales"].select("product_key").exceptAll(keys).isEmpty()
     assert built["report_product_sales"].where(F.length("product_key") == 64).count() == keys.count()
+
+
+@pytest.mark.parametrize("query", [customers.customer_identity_groups])
+def test_customer_keys_are_linked_as_bytes(spark, data_dir, monkeypatch, query):
+    linked, find = [], customers.connected_components
+    monkeypatch.setattr(customers, "connected_components", lambda nodes, *a: linked.append(nodes) or find(nodes, *a))
+    assert query(spark, f"{data_dir}/sf0.001").where("group_key not rlike '^[0-9a-f]{64}$'").isEmpty()
+    assert [dict(nodes.dtypes)["customer_key"] for nodes in linked] == ["binary"]
