@@ -57,7 +57,7 @@ def test_reports_keep_keys_as_bytes_until_they_are_done(spark, data_dir, monkeyp
     assert built["report_product_sales"].where(F.length("product_key") == 64).count() == keys.count()
 
 
-@pytest.mark.parametrize("query", [customers.customer_identity_groups])
+@pytest.mark.parametrize("query", [customers.customer_identity_groups, customers.customer_master_records])
 def test_customer_keys_are_linked_as_bytes(spark, data_dir, monkeypatch, query):
     linked, find = [], customers.connected_components
     monkeypatch.setattr(customers, "connected_components", lambda nodes, *a: linked.append(nodes) or find(nodes, *a))
