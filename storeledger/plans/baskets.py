@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storeledger.functions.keys import key_text
 from storeledger.operators.numbering import materialize, number_rows
 from storeledger.plans.inputs import LazyStar
+from storeledger.plans.star import pack_keys
 
 #: Products of one customer that meet all others of the same customer in one place.
 PRODUCTS_AT_ONCE = 1000
@@ -62,4 +64,6 @@ def also_bought(fact: DataFrame, top: int = 10, at_once: int = PRODUCTS_AT_ONCE)
 
 
 def customers_also_bought(spark: SparkSession, folder: str) -> DataFrame:
-    return also_bought(LazyStar(spark, folder).facts)
+    # Keys as bytes take half the room and sort the same.
+    best = also_bought(pack_keys(LazyStar(spark, folder).facts))
+    return best.withColumns({c: key_text(c) for c in ("product_key", "other_product_key")})

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeledger.operators.relational import mark_copies
-from storeledger.plans import audits, customers, reports, star
+from storeledger.plans import audits, baskets, customers, reports, star
 from storeledger.plans.inputs import LazyStar
 from storeledger.schemas import ENTITIES, PRODUCT, WIDE_NAMES, WIDE_SCHEMA
 
@@ -63,3 +63,11 @@ def test_customer_keys_are_linked_as_bytes(spark, data_dir, monkeypatch, query):
     monkeypatch.setattr(customers, "connected_components", lambda nodes, *a: linked.append(nodes) or find(nodes, *a))
     assert query(spark, f"{data_dir}/sf0.001").where("group_key not rlike '^[0-9a-f]{64}$'").isEmpty()
     assert [dict(nodes.dtypes)["customer_key"] for nodes in linked] == ["binary"]
+
+
+def test_products_are_paired_by_keys_as_bytes(spark, data_dir, monkeypatch):
+    sold, pair = [], baskets.also_bought
+    monkeypatch.setattr(baskets, "also_bought", lambda fact: sold.append(fact) or pair(fact))
+    found = baskets.customers_also_bought(spark, f"{data_dir}/sf0.001")
+    assert dict(found.dtypes)["product_key"] == dict(found.dtypes)["other_product_key"] == "string"
+    assert dict(sold[0].dtypes)["product_key"] == "binary"
