@@ -7,6 +7,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeledger.operators.numbering import materialize
+from storeledger.operators.relational import mark_members
 from storeledger.plans import refresh
 from storeledger.session import scratch_path
 from storeledger.sources.publish import Output, TableStore
@@ -33,11 +35,14 @@ def without_expired_customers(wide: DataFrame, since: datetime.date = LAST_KEPT_
     stands for itself. Who has no dated sale at all stays.
     """
     last = wide.where(F.col("sale_customer_id").isNotNull()).groupBy("sale_customer_id").agg(F.max("sale_date").alias("last"))
-    gone = last.where(F.col("last") < F.lit(since)).select("sale_customer_id", F.lit(True).alias("gone"))
+    gone = materialize(last.where(F.col("last") < F.lit(since)).select("sale_customer_id"))
     alone = F.col("sale_customer_id").isNull() & (F.col("sale_date") < F.lit(since))
-    expired = F.coalesce(F.col("gone") | alone, alone, F.lit(False))
-    values = [F.when(~expired, F.col(c)).alias(c) if c in PERSONAL else F.col(c) for c in wide.columns]
-    return wide.join(gone, "sale_customer_id", "left").select(*values)
+    # Wide rows take much room, so only those that may belong to an expired customer are moved for the join.
+    marked = mark_members(wide, F.col("sale_customer_id"), gone, "__may_go")
+    looked_up = marked.where("__may_go").join(gone.withColumn("__gone", F.lit(True)), "sale_customer_id", "left")
+    rows = looked_up.unionByName(marked.where("not __may_go").withColumn("__gone", alone))
+    kept = ~F.coalesce("__gone", F.lit(False))
+    return rows.select(*[F.when(kept, F.col(c)).alias(c) if c in PERSONAL else F.col(c) for c in wide.columns])
 
 
 def expire_customers(store: TableStore, since: datetime.date = LAST_KEPT_SALE) -> list[str]:

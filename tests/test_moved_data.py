@@ -1,12 +1,18 @@
 """What moves between tasks: digests instead of whole sales, and keys as bytes."""
 
+import datetime
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
-from storeledger.operators.relational import mark_copies
-from storeledger.plans import audits, baskets, customers, reports, star
+from storeledger.functions.keys import packed_key
+from storeledger.operators.numbering import materialize, write_compressed
+from storeledger.operators.relational import mark_copies, mark_members
+from storeledger.plans import audits, baskets, customers, graph, master_keys, privacy, reports, star, withdrawals
 from storeledger.plans.inputs import LazyStar
 from storeledger.schemas import ENTITIES, PRODUCT, WIDE_NAMES, WIDE_SCHEMA
+from storeledger.sources.publish import Output, TableStore
 
 
 def sale(**values):
@@ -71,3 +77,12 @@ def test_products_are_paired_by_keys_as_bytes(spark, data_dir, monkeypatch):
     found = baskets.customers_also_bought(spark, f"{data_dir}/sf0.001")
     assert dict(found.dtypes)["product_key"] == dict(found.dtypes)["other_product_key"] == "string"
     assert dict(sold[0].dtypes)["product_key"] == "binary"
+
+
+def test_only_sales_of_expired_customers_are_moved(spark, monkeypatch):
+    rows = [sale(id=i, sale_customer_id=i, sale_date=datetime.date(2020 + i, 1, 1)) for i in range(6)]
+    marked = []
+    monkeypatch.setattr(privacy, "mark_members", lambda *a: marked.append(mark_members(*a)) or marked[-1])
+    found = privacy.without_expired_customers(spark.createDataFrame(rows, WIDE_SCHEMA))
+    assert {r.id for r in found.collect() if r.sale_customer_id is None} == {0, 1, 2}
+    assert {r.id for r in marked[0].where("__may_go").collect()} == {0, 1, 2}
