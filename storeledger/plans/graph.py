@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeledger.functions.keys import key_text, packed_key
 from storeledger.plans import refresh
 from storeledger.plans.reports import report_tables
 from storeledger.session import scratch_path
@@ -47,15 +48,20 @@ def nodes(built: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def relationships(fact: DataFrame) -> DataFrame:
-    """Each customer, month, store and supplier with each product of its sales; undated sales have no month."""
-    ids = {label: _month_of("date_key") if label == "month" else F.col(f"{label}_key") for label in SOURCES}
+    """Each customer, month, store and supplier with each product of its sales; undated sales have no month.
+
+    Ids are bytes while sales are grouped, as they make up most of what is moved.
+    """
+    ids = {label: F.encode(_month_of("date_key"), "utf-8") if label == "month" else packed_key(f"{label}_key") for label in SOURCES}
     ends = F.array(*[F.struct(F.lit(label).alias("label"), name.alias("id")) for label, name in ids.items()])
-    each = fact.select("product_key", "sale_total_price", F.explode(ends).alias("end"))
-    return (
+    each = fact.select(packed_key("product_key").alias("product_key"), "sale_total_price", F.explode(ends).alias("end"))
+    found = (
         each.where(F.col("end.id").isNotNull())
         .groupBy(F.col("end.label").alias("source_label"), F.col("end.id").alias("source_id"), "product_key")
         .agg(F.count("*").alias("orders_count"), F.sum("sale_total_price").cast("double").alias("total_revenue"))
     )
+    source_id = F.when(F.col("source_label") == "month", F.decode("source_id", "utf-8")).otherwise(key_text("source_id"))
+    return found.withColumns({"source_id": source_id, "product_key": key_text("product_key")})
 
 
 def publish_graph(store: TableStore, star: dict[str, DataFrame]) -> DataFrame:

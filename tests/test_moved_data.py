@@ -86,3 +86,12 @@ def test_only_sales_of_expired_customers_are_moved(spark, monkeypatch):
     found = privacy.without_expired_customers(spark.createDataFrame(rows, WIDE_SCHEMA))
     assert {r.id for r in found.collect() if r.sale_customer_id is None} == {0, 1, 2}
     assert {r.id for r in marked[0].where("__may_go").collect()} == {0, 1, 2}
+
+
+def test_graph_groups_sales_by_keys_as_bytes(spark, data_dir, monkeypatch):
+    packed = []
+    monkeypatch.setattr(graph, "packed_key", lambda key: packed.append(key) or packed_key(key))
+    found = graph.relationships(LazyStar(spark, f"{data_dir}/sf0.001").facts)
+    assert set(packed) == {"product_key", "customer_key", "store_key", "supplier_key"}
+    assert found.where("product_key not rlike '^[0-9a-f]{64}$'").isEmpty()
+    assert found.where("(source_label = 'month') != (source_id rlike '^[0-9]{4}-[0-9]{2}$')").isEmpty()
