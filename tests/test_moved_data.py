@@ -95,3 +95,12 @@ def test_graph_groups_sales_by_keys_as_bytes(spark, data_dir, monkeypatch):
     assert set(packed) == {"product_key", "customer_key", "store_key", "supplier_key"}
     assert found.where("product_key not rlike '^[0-9a-f]{64}$'").isEmpty()
     assert found.where("(source_label = 'month') != (source_id rlike '^[0-9]{4}-[0-9]{2}$')").isEmpty()
+
+
+def test_counting_spellings_sorts_no_sales(spark, data_dir, monkeypatch):
+    counted, materialize = [], master_keys.materialize
+    monkeypatch.setattr(master_keys, "materialize", lambda df: counted.append(df) or materialize(df))
+    master_keys.spelling_variant_keys(spark, f"{data_dir}/sf0.001")
+    plan = counted[0]._jdf.queryExecution().sparkPlan().toString()
+    # The lowest step of the plan that aggregates is the one that reads all sales.
+    assert [line for line in plan.splitlines() if "Aggregate" in line][-1].lstrip(" :+-").startswith("HashAggregate")
