@@ -79,6 +79,25 @@ def test_products_are_paired_by_keys_as_bytes(spark, data_dir, monkeypatch):
     assert dict(sold[0].dtypes)["product_key"] == "binary"
 
 
+def test_written_tables_leave_no_shuffle_files(spark, scratch):
+    def shuffle_files():
+        held = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (held.apply(i).getName() for i in range(held.size())) if name.startswith("shuffle_")}
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, was = shuffle_files(), spark.conf.get(setting)
+    counts = spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count()
+    TableStore(spark, scratch).publish("ns", {"t": Output(counts, ("k",))})
+    kept = [materialize(counts), write_compressed(counts)]
+    # Spark removes them in the background.
+    end = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert [df.count() for df in kept] == [10, 10]
+    assert spark.conf.get(setting) == was
+
+
 def test_only_sales_of_expired_customers_are_moved(spark, monkeypatch):
     rows = [sale(id=i, sale_customer_id=i, sale_date=datetime.date(2020 + i, 1, 1)) for i in range(6)]
     marked = []
