@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from storeledger.functions.keys import packed_key
 from storeledger.operators.numbering import materialize, write_compressed
 from storeledger.operators.relational import mark_copies, mark_members
-from storeledger.plans import audits, baskets, customers, graph, master_keys, privacy, reports, star, withdrawals
+from storeledger.plans import audits, baskets, customers, graph, master_keys, privacy, reports, star
 from storeledger.plans.inputs import LazyStar
 from storeledger.schemas import ENTITIES, PRODUCT, WIDE_NAMES, WIDE_SCHEMA
 from storeledger.sources.publish import Output, TableStore
