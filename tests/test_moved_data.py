@@ -1,17 +1,21 @@
 """What moves between tasks: digests instead of whole sales, and keys as bytes."""
 
 import datetime
+import decimal
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from storeledger import session
 from storeledger.functions.keys import packed_key
+from storeledger.operators import numbering
 from storeledger.operators.numbering import materialize, write_compressed
 from storeledger.operators.relational import mark_copies, mark_members
-from storeledger.plans import audits, baskets, customers, graph, master_keys, privacy, reports, star
+from storeledger.plans import audits, baskets, customers, graph, master_keys, privacy, refresh, reports, star
 from storeledger.plans.inputs import LazyStar
 from storeledger.schemas import ENTITIES, PRODUCT, WIDE_NAMES, WIDE_SCHEMA
+from storeledger.sources import publish
 from storeledger.sources.publish import Output, TableStore
 
 
@@ -123,3 +127,15 @@ def test_counting_spellings_sorts_no_sales(spark, data_dir, monkeypatch):
     plan = counted[0]._jdf.queryExecution().sparkPlan().toString()
     # The lowest step of the plan that aggregates is the one that reads all sales.
     assert [line for line in plan.splitlines() if "Aggregate" in line][-1].lstrip(" :+-").startswith("HashAggregate")
+
+
+def test_published_tables_leave_no_copies(spark, scratch, monkeypatch):
+    rows = [sale(id=i, sale_customer_id=i, product_name="Bowl", sale_total_price=decimal.Decimal(i)) for i in range(20)]
+    files = spark.createDataFrame([("a.csv", datetime.datetime(2024, 1, 1), "header\n" + "," * 49)], "path string, arrived_at timestamp, content string")
+    made, copy_path = [], session.copy_path
+    for module in (numbering, publish):
+        monkeypatch.setattr(module, "copy_path", lambda path: made.append(path) or copy_path(path))
+    store = TableStore(spark, scratch)
+    audit = refresh.refresh(store, spark.createDataFrame(rows, WIDE_SCHEMA), files)
+    assert {r.table_name: r.row_count for r in audit.collect()}["fact_sales"] == 21
+    assert made and not [path for path in made if session.path_exists(spark, path)]
