@@ -138,4 +138,6 @@ def test_published_tables_leave_no_copies(spark, scratch, monkeypatch):
     store = TableStore(spark, scratch)
     audit = refresh.refresh(store, spark.createDataFrame(rows, WIDE_SCHEMA), files)
     assert {r.table_name: r.row_count for r in audit.collect()}["fact_sales"] == 21
+    refresh.incremental_refresh(store, files.withColumn("path", F.lit("b.csv")))
+    assert store.read("star", "fact_sales").count() == 22
     assert made and not [path for path in made if session.path_exists(spark, path)]
