@@ -207,6 +207,8 @@ def test_documents_give_back_the_reports(spark, data_dir, scratch):
         parsed = own.select(F.from_json("document", rows.schema).alias("d")).select("d.*")
         assert rows_of(parsed) == rows_of(rows)
         assert set(json.loads(own.first().document)) == set(rows.columns)
+    written = [f for f in pathlib.Path(scratch, documents.DOCUMENTS).rglob("part-*")]
+    assert written and all(f.suffix == ".gz" for f in written)
 
 
 def test_star_takes_little_room(spark, scratch):
