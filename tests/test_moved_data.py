@@ -12,7 +12,7 @@ from storeledger.functions.keys import packed_key
 from storeledger.operators import numbering
 from storeledger.operators.numbering import materialize, write_compressed
 from storeledger.operators.relational import mark_copies, mark_members
-from storeledger.plans import audits, baskets, customers, graph, master_keys, privacy, refresh, reports, star
+from storeledger.plans import audits, baskets, customers, graph, master_keys, privacy, refresh, reports, star, withdrawals
 from storeledger.plans.inputs import LazyStar
 from storeledger.schemas import ENTITIES, PRODUCT, WIDE_NAMES, WIDE_SCHEMA
 from storeledger.sources import publish
@@ -141,3 +141,19 @@ def test_published_tables_leave_no_copies(spark, scratch, monkeypatch):
     refresh.incremental_refresh(store, files.withColumn("path", F.lit("b.csv")))
     assert store.read("star", "fact_sales").count() == 22
     assert made and not [path for path in made if session.path_exists(spark, path)]
+
+
+def test_only_surplus_sales_are_compared_whole(spark, monkeypatch):
+    fact = spark.range(1, 41).select(F.col("id").alias("sale_key"), (F.col("id") % 20).alias("product"), F.lit(None).cast("int").alias("units"))
+    marked = []
+    monkeypatch.setattr(withdrawals, "mark_members", lambda *a: marked.append(mark_members(*a)) or marked[-1])
+    left = withdrawals.without_surplus(fact, fact.where("sale_key != 3").drop("sale_key"))
+    assert {r.sale_key for r in left.collect()} == set(range(1, 41)) - {23}
+    assert [m.where("__more").count() for m in marked] == [2, 1]
+
+
+def test_a_value_that_moves_to_another_column_is_a_change(spark):
+    schema = "k int, a int, b int, c double"
+    was = spark.createDataFrame([(1, 5, None, 1.0), (2, None, None, 0.1 + 0.2), (3, 1, 1, None), (4, 1, 1, 1.0)], schema)
+    now = spark.createDataFrame([(1, None, 5, 1.0), (2, None, None, 0.3), (3, 1, 1, None), (5, 1, 1, 1.0)], schema)
+    assert [r.k for r in withdrawals.changed_rows(was, now, ["k"]).collect()] == [1]
